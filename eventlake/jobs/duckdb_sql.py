@@ -1,20 +1,285 @@
 """DuckDB statements of what the jobs return, as independent checks.
 
-Each ``duckdb/<job>.sql`` computes one job's result over the tables registered
-as views under their own names. They restate the semantics in another engine;
-the jobs never run them.
+Each constant computes one job's result over the tables registered as views
+under their own names (``auth_events``, ``listen_events``, ...). They restate
+the semantics in another engine and in the most direct form, such as the
+literal many-to-many time join; the jobs never run them.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Whole UTC second of an epoch-millisecond ts, as a naive UTC timestamp.
+_TS_TS = "make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000)"
+
+_FACT_AUTH = f"""
+    SELECT ts, {_TS_TS} AS ts_ts, userId, sessionId, level, success
+    FROM auth_events WHERE userId IS NOT NULL"""
+
+_FACT_LISTEN = f"""
+    SELECT ts, {_TS_TS} AS ts_ts, userId, sessionId, song, artist, duration, level
+    FROM listen_events WHERE userId IS NOT NULL"""
+
+_FACT_PAGE = f"""
+    SELECT ts, {_TS_TS} AS ts_ts, userId, sessionId, page, method, status, level
+    FROM page_view_events WHERE userId IS NOT NULL"""
+
+
+def _first_row(columns: str, keys: str, rest: list[str], source: str) -> str:
+    order = ", ".join(["ts ASC NULLS LAST"] + [f"{c} ASC NULLS FIRST" for c in rest])
+    return f"""
+    SELECT {columns} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn
+        FROM {source} WHERE userId IS NOT NULL
+    ) WHERE rn = 1"""
+
+
+_DIM_USER = _first_row(
+    "userId, firstName, lastName, gender, level, registration",
+    "userId",
+    ["firstName", "lastName", "gender", "level", "registration"],
+    "auth_events",
+)
+_DIM_SONG = _first_row("song, artist, duration", "song, artist", ["duration"], "listen_events")
+_DIM_LOCATION = _first_row(
+    "city, state, zip, lon, lat", "city, state, zip", ["lon", "lat"], "auth_events"
+)
+
+
+def _time_rows(where: str) -> str:
+    return f"""
+    SELECT ts, ts_ts,
+           CAST(year(ts_ts) AS INT) AS year, CAST(month(ts_ts) AS INT) AS month,
+           CAST(day(ts_ts) AS INT) AS day, CAST(hour(ts_ts) AS INT) AS hour,
+           CAST(minute(ts_ts) AS INT) AS minute
+    FROM (
+        SELECT ts, {_TS_TS} AS ts_ts FROM (
+            SELECT ts FROM auth_events {where}
+            UNION SELECT ts FROM listen_events {where}
+            UNION SELECT ts FROM page_view_events {where}
+        )
+    )"""
+
+
+_DIM_TIME = _time_rows("WHERE userId IS NOT NULL")
+_DIM_TIME_ALL = _time_rows("")
+
+_DIM_USER_DISTINCT = """
+    SELECT DISTINCT userId, firstName, lastName, gender, level, registration
+    FROM auth_events WHERE userId IS NOT NULL"""
+_DIM_SONG_DISTINCT = """
+    SELECT DISTINCT song, artist, duration FROM listen_events WHERE userId IS NOT NULL"""
+_DIM_LOCATION_DISTINCT = """
+    SELECT DISTINCT city, state, zip, lon, lat FROM auth_events WHERE userId IS NOT NULL"""
+
+
+def _daily_through(time_rows: str) -> str:
+    return f"""
+    SELECT f.userId, d.year, d.month, d.day, CAST(count(f.sessionId) AS BIGINT) AS listen_count
+    FROM ({_FACT_LISTEN}) AS f JOIN ({time_rows}) AS d ON f.ts_ts = d.ts_ts
+    GROUP BY f.userId, d.year, d.month, d.day"""
+
+
+DAILY_USER_LISTEN_COUNTS = _daily_through(_DIM_TIME)
+DAILY_USER_LISTEN_COUNTS_ALL = _daily_through(_DIM_TIME_ALL)
+
+DAILY_USER_LISTEN_COUNTS_DIRECT = f"""
+    SELECT userId, CAST(year(ts_ts) AS INT) AS year, CAST(month(ts_ts) AS INT) AS month,
+           CAST(day(ts_ts) AS INT) AS day, CAST(count(*) AS BIGINT) AS listen_count
+    FROM ({_FACT_LISTEN}) GROUP BY ALL"""
+
+WEEKDAY_MEAN_LISTENING_TIME = f"""
+    SELECT CAST(week(ts_ts) AS INT) AS weekday, avg(duration) AS mean_listening_time
+    FROM ({_FACT_LISTEN}) GROUP BY 1"""
+
+TOP_SONGS_BY_PLAY_COUNT = f"""
+    SELECT song, CAST(count(sessionId) AS BIGINT) AS play_count
+    FROM ({_FACT_LISTEN}) GROUP BY song"""
+
+
+def _plays_per_level(users: str) -> str:
+    return f"""
+    SELECT u.level, CAST(count(*) AS BIGINT) AS user_count
+    FROM ({_FACT_LISTEN}) AS f JOIN ({users}) AS u ON f.userId = u.userId
+    GROUP BY u.level"""
+
+
+FREE_VS_PAID_USERS_COMPARISON = _plays_per_level(_DIM_USER)
+FREE_VS_PAID_USERS_COMPARISON_DISTINCT = _plays_per_level(_DIM_USER_DISTINCT)
+
+MEAN_SESSION_TIME = f"""
+    SELECT userId, avg(CAST(success AS INT)) AS avg_session_time
+    FROM ({_FACT_AUTH}) GROUP BY userId"""
+
+CONVERSION_RATES = f"""
+    SELECT userId, free_count, paid_count,
+           CASE WHEN free_count + paid_count = 0 THEN NULL
+                ELSE CAST(paid_count AS DOUBLE) / (free_count + paid_count) END AS conversion_rate
+    FROM (
+        SELECT userId,
+               CAST(count(*) FILTER (WHERE level = 'free') AS BIGINT) AS free_count,
+               CAST(count(*) FILTER (WHERE level = 'paid') AS BIGINT) AS paid_count
+        FROM ({_FACT_AUTH}) GROUP BY userId
+    )"""
+
+EVENT_STATUS_GROUPING = f"""
+    SELECT status, CAST(count(sessionId) AS BIGINT) AS event_count
+    FROM ({_FACT_PAGE}) GROUP BY status"""
+
+NEW_USER_WEEK1_BEHAVIOR = f"""
+    SELECT f.userId, CAST(count(f.sessionId) AS BIGINT) AS new_user_behavior
+    FROM ({_FACT_AUTH}) AS f JOIN ({_DIM_USER}) AS u ON f.userId = u.userId
+    WHERE (epoch(f.ts_ts) - u.registration) / 86400 <= 7
+    GROUP BY f.userId"""
+
+
+def _counts(tables: dict[str, str]) -> str:
+    return "\n    UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for name, sql in tables.items()
+    )
+
+
+_MARTS = {
+    "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
+    "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
+    "top_songs_by_play_count": TOP_SONGS_BY_PLAY_COUNT,
+    "free_vs_paid_users_comparison": FREE_VS_PAID_USERS_COMPARISON,
+    "mean_session_time": MEAN_SESSION_TIME,
+    "conversion_rates": CONVERSION_RATES,
+    "event_status_grouping": EVENT_STATUS_GROUPING,
+    "new_user_week1_behavior": NEW_USER_WEEK1_BEHAVIOR,
+}
+_SILVER = {
+    "fact_auth_events": _FACT_AUTH,
+    "fact_listen_events": _FACT_LISTEN,
+    "fact_page_view_events": _FACT_PAGE,
+    "dim_user": _DIM_USER,
+    "dim_song": _DIM_SONG,
+    "dim_location": _DIM_LOCATION,
+    "dim_time": _DIM_TIME,
+}
+
+GOLD_REFRESH = _counts(_MARTS)
+SILVER_BATCH_REFRESH = _counts(_SILVER)
+# Streamed dimensions keep one row per key, so every sink holds as many rows as in batch.
+SILVER_STREAM_REFRESH = SILVER_BATCH_REFRESH
+SQL_MODELS_REFRESH = _counts(
+    {
+        "fact_auth_events": _FACT_AUTH,
+        "fact_listen_events": _FACT_LISTEN,
+        "fact_page_view_events": _FACT_PAGE,
+        "dim_user": _DIM_USER_DISTINCT,
+        "dim_song": _DIM_SONG_DISTINCT,
+        "dim_location": _DIM_LOCATION_DISTINCT,
+        "dim_time": _DIM_TIME_ALL,
+        "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS_ALL,
+        "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
+        "top_songs_by_play_count": TOP_SONGS_BY_PLAY_COUNT,
+        "free_vs_paid_users_comparison": FREE_VS_PAID_USERS_COMPARISON_DISTINCT,
+        "mean_session_time": MEAN_SESSION_TIME,
+        "conversion_rates": CONVERSION_RATES,
+        "event_status_grouping": EVENT_STATUS_GROUPING,
+        "new_user_week1_behavior": "SELECT 1 WHERE false",
+    }
+)
+REGISTER_BRONZE_SOURCES = _counts(
+    {name: f"SELECT * FROM {name}" for name in ["auth_events", "listen_events", "page_view_events"]}
+)
+
+DAILY_LISTENS_SERIES = f"""
+    SELECT userId, make_date(year, month, day) AS date, listen_count
+    FROM ({DAILY_USER_LISTEN_COUNTS}) ORDER BY userId, date"""
+
+TOP_SONGS = f"""
+    SELECT song, play_count FROM ({TOP_SONGS_BY_PLAY_COUNT})
+    ORDER BY play_count DESC, song ASC NULLS LAST LIMIT 10"""
+
+LISTENING_TIME_BY_DAY_OF_WEEK = f"""
+    SELECT CAST(isodow(ts_ts) AS INT) AS day_of_week, avg(duration) AS mean_listening_time
+    FROM ({_FACT_LISTEN}) GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+SERVE_DAILY_USER_LISTEN_COUNTS = f"""
+    SELECT userId, year, CAST(month AS SMALLINT) AS month, CAST(day AS SMALLINT) AS day, listen_count
+    FROM ({DAILY_USER_LISTEN_COUNTS})"""
+
+FIRST_WEEK_ACTIVITY = f"""
+    SELECT a.userId, CAST(count(*) AS BIGINT) AS first_week_events
+    FROM auth_events AS a JOIN ({_DIM_USER}) AS u ON a.userId = u.userId
+    WHERE a.ts - u.registration BETWEEN 0 AND 604800000
+    GROUP BY a.userId"""
+
+SESSION_DURATION = """
+    SELECT userId, CAST(count(*) AS BIGINT) AS sessions, avg(length_ms) / 1000.0 AS mean_session_seconds
+    FROM (
+        SELECT userId, sessionId, max(ts) - min(ts) AS length_ms
+        FROM (
+            SELECT userId, sessionId, ts FROM auth_events
+            UNION ALL SELECT userId, sessionId, ts FROM listen_events
+            UNION ALL SELECT userId, sessionId, ts FROM page_view_events
+        )
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL
+        GROUP BY userId, sessionId
+    )
+    GROUP BY userId"""
+
+LISTENERS_BY_LEVEL = """
+    SELECT level, CAST(count(DISTINCT userId) AS BIGINT) AS listeners
+    FROM listen_events WHERE userId IS NOT NULL GROUP BY level"""
+
+UPGRADED_USERS = """
+    WITH rows AS (
+        SELECT userId, ts, level FROM auth_events
+        WHERE userId IS NOT NULL AND ts IS NOT NULL AND level IN ('free', 'paid')
+    ),
+    first_free AS (SELECT userId, min(ts) AS f FROM rows WHERE level = 'free' GROUP BY userId)
+    SELECT r.userId, min(r.ts) AS upgraded_at
+    FROM rows AS r JOIN first_free AS ff ON r.userId = ff.userId
+    WHERE r.level = 'paid' AND r.ts > ff.f
+    GROUP BY r.userId"""
+
+ORACLES = {
+    "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
+    "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
+    "top_songs_by_play_count": TOP_SONGS_BY_PLAY_COUNT,
+    "free_vs_paid_users_comparison": FREE_VS_PAID_USERS_COMPARISON,
+    "mean_session_time": MEAN_SESSION_TIME,
+    "conversion_rates": CONVERSION_RATES,
+    "event_status_grouping": EVENT_STATUS_GROUPING,
+    "new_user_week1_behavior": NEW_USER_WEEK1_BEHAVIOR,
+    "gold_refresh": GOLD_REFRESH,
+    "daily_user_listen_counts_direct": DAILY_USER_LISTEN_COUNTS_DIRECT,
+    "daily_user_listen_counts_all": DAILY_USER_LISTEN_COUNTS_ALL,
+    "free_vs_paid_users_comparison_distinct": FREE_VS_PAID_USERS_COMPARISON_DISTINCT,
+    "register_bronze_sources": REGISTER_BRONZE_SOURCES,
+    "daily_listens_series": DAILY_LISTENS_SERIES,
+    "top_songs": TOP_SONGS,
+    "listening_time_by_day_of_week": LISTENING_TIME_BY_DAY_OF_WEEK,
+    "serve_daily_user_listen_counts": SERVE_DAILY_USER_LISTEN_COUNTS,
+    "first_week_activity": FIRST_WEEK_ACTIVITY,
+    "session_duration": SESSION_DURATION,
+    "listeners_by_level": LISTENERS_BY_LEVEL,
+    "upgraded_users": UPGRADED_USERS,
+    "fact_auth_events": _FACT_AUTH,
+    "fact_listen_events": _FACT_LISTEN,
+    "fact_page_view_events": _FACT_PAGE,
+    "dim_user": _DIM_USER,
+    "dim_song": _DIM_SONG,
+    "dim_location": _DIM_LOCATION,
+    "dim_time": _DIM_TIME,
+    "silver_batch_refresh": SILVER_BATCH_REFRESH,
+    "silver_stream_refresh": SILVER_STREAM_REFRESH,
+    "dim_user_distinct": _DIM_USER_DISTINCT,
+    "dim_song_distinct": _DIM_SONG_DISTINCT,
+    "dim_location_distinct": _DIM_LOCATION_DISTINCT,
+    "dim_time_all": _DIM_TIME_ALL,
+    "sql_models_refresh": SQL_MODELS_REFRESH,
+    "stream_fact_auth_events": _FACT_AUTH,
+    "stream_fact_listen_events": _FACT_LISTEN,
+    "stream_fact_page_view_events": _FACT_PAGE,
+    "stream_dim_time": _DIM_TIME,
+}
 
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
-    folder = resources.files("eventlake.jobs").joinpath("duckdb")
-    return {
-        entry.name[: -len(".sql")]: entry.read_text()
-        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
-        if entry.name.endswith(".sql")
-    }
+    return dict(ORACLES)
