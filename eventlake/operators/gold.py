@@ -24,17 +24,20 @@ def daily_user_listen_counts(fact_listen: DataFrame, dim_time: DataFrame) -> Dat
     The time dimension has one row per millisecond but is joined on the second,
     so a play counts once for every time row of its second. Joining each play to
     one row per second, weighted by that second's time rows, gives the same
-    counts without materializing the many-to-many pairs.
+    counts without materializing the many-to-many pairs. A time row's calendar
+    parts are those of its second, so they are taken from ``ts_ts`` after the
+    join, and the per-second table stays partitioned by the join key.
     """
     seconds = (
         dim_time.filter(F.col("ts_ts").isNotNull())
-        .groupBy("ts_ts", "year", "month", "day")
+        .groupBy("ts_ts")
         .agg(F.count(F.lit(1)).alias("__time_rows"))
     )
     pairs = fact_listen.select("userId", "sessionId", "ts_ts").join(seconds, "ts_ts")
-    return pairs.groupBy("userId", "year", "month", "day").agg(
-        F.sum(_with_session(F.col("__time_rows"))).alias("listen_count")
-    )
+    parts = calendar_parts("ts_ts")
+    return pairs.groupBy(
+        "userId", parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day")
+    ).agg(F.sum(_with_session(F.col("__time_rows"))).alias("listen_count"))
 
 
 def daily_user_listen_counts_direct(fact_listen: DataFrame) -> DataFrame:

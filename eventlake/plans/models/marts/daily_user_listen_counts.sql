@@ -1,19 +1,28 @@
 -- Plays per user and day through the time dimension, which is joined on the
 -- second: a play counts once per time row of its second. One row per second,
--- weighted by its time rows, gives those counts without the pairs.
+-- weighted by its time rows, gives those counts without the pairs; the calendar
+-- parts of a time row are those of its second.
 WITH seconds AS (
-    SELECT ts_ts, year, month, day, count(*) AS time_rows
+    SELECT ts_ts, count(*) AS time_rows
     FROM dim_time
     WHERE ts_ts IS NOT NULL
-    GROUP BY ts_ts, year, month, day
+    GROUP BY ts_ts
+),
+pairs AS (
+    SELECT
+        f.userId,
+        f.sessionId,
+        s.time_rows,
+        date_from_unix_date(CAST(floor(unix_seconds(f.ts_ts) / 86400) AS INT)) AS d
+    FROM fact_listen_events AS f
+    JOIN seconds AS s
+      ON f.ts_ts = s.ts_ts
 )
 SELECT
-    f.userId,
-    s.year,
-    s.month,
-    s.day,
-    sum(CASE WHEN f.sessionId IS NOT NULL THEN s.time_rows ELSE 0 END) AS listen_count
-FROM fact_listen_events AS f
-JOIN seconds AS s
-  ON f.ts_ts = s.ts_ts
-GROUP BY f.userId, s.year, s.month, s.day
+    userId,
+    year(d) AS year,
+    month(d) AS month,
+    day(d) AS day,
+    sum(CASE WHEN sessionId IS NOT NULL THEN time_rows ELSE 0 END) AS listen_count
+FROM pairs
+GROUP BY userId, year(d), month(d), day(d)
