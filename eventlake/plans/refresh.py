@@ -8,6 +8,8 @@ see exactly what silver committed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.lake import Lake
@@ -21,6 +23,29 @@ from eventlake.sources.tables import read_table
 SILVER_ORDER = list(SILVER)
 GOLD_ORDER = list(GOLD)
 
+# Tables of one layer are independent, so their writes are submitted as
+# concurrent Spark jobs; small tables then fill the slots a large one leaves.
+DEFAULT_PARALLELISM = 8
+
+
+def run_concurrently(actions, parallelism: int = DEFAULT_PARALLELISM) -> None:
+    """Run independent Spark actions, up to ``parallelism`` at once; raise the first failure."""
+    if parallelism <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(action) for action in actions]
+        for future in futures:
+            future.result()
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, str]], parallelism: int = DEFAULT_PARALLELISM) -> None:
+    """Replace each table's files at its path; up to ``parallelism`` writes at once."""
+    run_concurrently(
+        [lambda df=df, path=path: overwrite_table(df, path) for df, path in tables.values()], parallelism
+    )
+
 
 def read_bronze(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """The three bronze logs silver is built from, under their declared schemas."""
@@ -31,13 +56,14 @@ def read_bronze(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
     }
 
 
-def refresh_silver(bronze: dict[str, DataFrame], lake: Lake) -> DataFrame:
+def refresh_silver(
+    bronze: dict[str, DataFrame], lake: Lake, parallelism: int = DEFAULT_PARALLELISM
+) -> DataFrame:
     """Write the seven silver tables into ``lake``; report the rows stored."""
     tables = silver_tables(
         bronze["auth_events"], bronze["listen_events"], bronze["page_view_events"]
     )
-    for name in SILVER_ORDER:
-        overwrite_table(tables[name], lake.silver(name))
+    write_tables({n: (tables[n], lake.silver(n)) for n in SILVER_ORDER}, parallelism)
     return stored_rows(bronze["auth_events"].sparkSession, {n: lake.silver(n) for n in SILVER_ORDER})
 
 
@@ -46,9 +72,8 @@ def read_silver(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {name: read_table(spark, lake.silver(name), SILVER[name]) for name in SILVER_ORDER}
 
 
-def refresh_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+def refresh_gold(spark: SparkSession, lake: Lake, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Recompute the eight marts from stored silver, replace each; report the rows stored."""
     marts = gold_marts(read_silver(spark, lake))
-    for name in GOLD_ORDER:
-        overwrite_table(marts[name], lake.gold(name))
+    write_tables({n: (marts[n], lake.gold(n)) for n in GOLD_ORDER}, parallelism)
     return stored_rows(spark, {n: lake.gold(n) for n in GOLD_ORDER})

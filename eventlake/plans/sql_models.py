@@ -14,6 +14,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.lake import Lake
+from eventlake.plans.refresh import DEFAULT_PARALLELISM, run_concurrently
 from eventlake.plans.report import stored_rows, table_rows
 from eventlake.sources.sinks import publish_table, publish_view
 
@@ -55,13 +56,22 @@ def publish_staging(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
-def build_marts(spark: SparkSession, lake: Lake, database: str = "gold") -> dict[str, str]:
-    """Store each mart model as a table in ``database``, replacing earlier contents."""
-    paths = {}
-    for name in MART_MODELS:
-        path = lake.gold(name)
-        publish_table(spark.sql(model_sql("marts", name)), name, path, database)
-        paths[name] = path
+def build_marts(
+    spark: SparkSession, lake: Lake, database: str = "gold", parallelism: int = DEFAULT_PARALLELISM
+) -> dict[str, str]:
+    """Store each mart model as a table in ``database``, replacing earlier contents.
+
+    The marts only read staging views, so they are built as concurrent jobs.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    paths = {name: lake.gold(name) for name in MART_MODELS}
+    run_concurrently(
+        [
+            lambda name=name: publish_table(spark.sql(model_sql("marts", name)), name, paths[name], database)
+            for name in MART_MODELS
+        ],
+        parallelism,
+    )
     return paths
 
 
