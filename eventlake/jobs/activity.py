@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.jobs.common import bronze, table_path
 from eventlake.operators import activity, silver
 from eventlake.operators.quality import topic_payload_quality as payload_quality
+from eventlake.schemas import STATUS_CHANGE_EVENTS
+from eventlake.sources.tables import read_table
 from eventlake.sources.topics import read_topic_archive
 
 
@@ -32,6 +34,18 @@ def upgraded_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.upgraded_users(bronze(spark, tables_dir)["auth_events"])
 
 
+def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription changes per UTC month and new level, from the status-change log."""
+    log = read_table(spark, table_path(tables_dir, "status_change_events"), STATUS_CHANGE_EVENTS)
+    return activity.level_changes(log)
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct known users per UTC date across logins, plays and page requests."""
+    logs = bronze(spark, tables_dir)
+    return activity.daily_active_users(logs["auth_events"], logs["listen_events"], logs["page_view_events"])
+
+
 def topic_payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic of the archived feed: messages, undecodable, userless and repeated payloads."""
     feed = table_path(tables_dir, "topic_messages")

@@ -237,6 +237,21 @@ UPGRADED_USERS = """
     WHERE r.level = 'paid' AND r.ts > ff.f
     GROUP BY r.userId"""
 
+LEVEL_CHANGES = f"""
+    SELECT CAST(year(ts_ts) AS INT) AS year, CAST(month(ts_ts) AS INT) AS month, level,
+           CAST(count(*) AS BIGINT) AS changes, CAST(count(DISTINCT userId) AS BIGINT) AS users
+    FROM (SELECT {_TS_TS} AS ts_ts, level, userId FROM status_change_events WHERE userId IS NOT NULL)
+    GROUP BY ALL"""
+
+DAILY_ACTIVE_USERS = f"""
+    SELECT CAST(ts_ts AS DATE) AS date, CAST(count(DISTINCT userId) AS BIGINT) AS active_users
+    FROM (
+        SELECT {_TS_TS} AS ts_ts, userId FROM auth_events WHERE userId IS NOT NULL
+        UNION ALL SELECT {_TS_TS}, userId FROM listen_events WHERE userId IS NOT NULL
+        UNION ALL SELECT {_TS_TS}, userId FROM page_view_events WHERE userId IS NOT NULL
+    )
+    GROUP BY 1"""
+
 ORACLES = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -277,6 +292,8 @@ ORACLES = {
     "stream_fact_listen_events": _FACT_LISTEN,
     "stream_fact_page_view_events": _FACT_PAGE,
     "stream_dim_time": _DIM_TIME,
+    "level_changes": LEVEL_CHANGES,
+    "daily_active_users": DAILY_ACTIVE_USERS,
 }
 
 

@@ -2,7 +2,8 @@
 
 ``first_week_activity`` compares times in one unit, ``session_duration``
 measures sessions, ``listeners_by_level`` counts people at the level they played
-on, and ``upgraded_users`` follows the order of logins.
+on, and ``upgraded_users`` follows the order of logins. ``level_changes`` reads
+the status-change log, and ``daily_active_users`` counts people per day.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.time import calendar_parts, event_time, utc_date
 from eventlake.operators.silver import identified
 
 WEEK_MS = 7 * 86400 * 1000
@@ -77,3 +79,26 @@ def upgraded_users(auth: DataFrame) -> DataFrame:
         .groupBy("userId")
         .agg(F.min("ts").alias("upgraded_at"))
     )
+
+
+def level_changes(status_change: DataFrame) -> DataFrame:
+    """Subscription changes per UTC month and new level, with the users who made them.
+
+    Reads the status-change log, one row per change by a known user; the level is
+    the text as stored. Changes with no time form the group with NULL year and month.
+    """
+    parts = calendar_parts(event_time("ts"))
+    return (
+        identified(status_change)
+        .groupBy(parts["year"].alias("year"), parts["month"].alias("month"), "level")
+        .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("userId").alias("users"))
+    )
+
+
+def daily_active_users(*logs: DataFrame) -> DataFrame:
+    """Distinct known users per UTC date across the given logs; no time gives a NULL date."""
+    seen = None
+    for log in logs:
+        part = identified(log).select("userId", utc_date(event_time("ts")).alias("date"))
+        seen = part if seen is None else seen.unionByName(part)
+    return seen.groupBy("date").agg(F.countDistinct("userId").alias("active_users"))

@@ -1,7 +1,7 @@
 """Structured Streaming: topic ingest and the continuous silver layer."""
 
 from eventlake.streaming.ingest import ingest_available, start_ingest
-from eventlake.streaming.runner import await_all, await_any
+from eventlake.streaming.runner import await_all, await_any, use_rocksdb_state
 from eventlake.streaming.silver import bronze_streams, run_silver, silver_streams, start_silver
 
 __all__ = [
@@ -13,4 +13,5 @@ __all__ = [
     "silver_streams",
     "start_ingest",
     "start_silver",
+    "use_rocksdb_state",
 ]

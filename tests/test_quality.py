@@ -52,3 +52,29 @@ def test_counts_match_brute_force(spark):
     assert got == brute_force()
     assert got["auth_events"][3] == 3
     assert got["listen_events"][3] == 1
+
+
+def test_counts_on_the_feed_match_brute_force(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from eventlake.jobs.activity import topic_payload_quality as job
+    from eventlake.schemas import TOPICS
+    from tests.test_bronze_ingest import brute_force_decode
+
+    for folder in ["sf0.01", "odd"]:
+        tables = f"{data_root}/{folder}"
+        feed = pq.read_table(f"{tables}/topic_messages.parquet").to_pylist()
+        seen = defaultdict(list)
+        for m in feed:
+            seen[(m["topic"], m["partition"], m["key"], m["value"])].append(m["offset"])
+        want = defaultdict(lambda: [0, 0, 0, 0])
+        for m in feed:
+            schema = TOPICS[m["topic"]]
+            decoded = dict(zip(schema.fieldNames(), brute_force_decode(m["value"], schema)))
+            row = want[m["topic"]]
+            row[0] += 1
+            row[1] += all(v is None for v in decoded.values())
+            row[2] += decoded["userId"] is None
+            row[3] += min(seen[(m["topic"], m["partition"], m["key"], m["value"])]) < m["offset"]
+        got = {r.topic: [r.messages, r.unparsed, r.no_user, r.repeated] for r in job(spark, tables).collect()}
+        assert got == dict(want), folder

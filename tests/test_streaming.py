@@ -14,7 +14,7 @@ from eventlake.sources.tables import read_stream, read_table
 from eventlake.sources.topics import read_topic_archive
 from eventlake.streaming.ingest import start_ingest
 from eventlake.streaming.runner import await_all
-from eventlake.streaming.silver import run_silver
+from eventlake.streaming.silver import SILVER_INPUTS, run_silver
 from tests.compare import normalize
 
 KV = struct("key BIGINT, value STRING, ts BIGINT")
@@ -111,3 +111,17 @@ def test_silver_streams_equal_batch(spark, sf0001, scratch):
         assert streamed.count() == streamed.select(*key).distinct().count() == batch[name].count(), name
         source = silver.identified(bronze[inputs[name]]).select(*SILVER[name].fieldNames())
         assert streamed.exceptAll(source).count() == 0, name
+
+
+def test_dimension_state_in_rocksdb(spark, sf0001, scratch):
+    from eventlake.streaming.runner import use_rocksdb_state
+
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        stream = silver.dim_user(read_stream(spark, f"{sf0001}/auth_events.parquet", SILVER_INPUTS["auth_events"]))
+        _run(stream, f"{scratch}/dim", f"{scratch}/ck")
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    got = spark.read.parquet(f"{scratch}/dim")
+    assert got.count() == got.select("userId").distinct().count() > 0
