@@ -252,7 +252,7 @@ DAILY_ACTIVE_USERS = f"""
     )
     GROUP BY 1"""
 
-ORACLES = {
+EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
     "top_songs_by_play_count": TOP_SONGS_BY_PLAY_COUNT,
@@ -297,6 +297,6 @@ ORACLES = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
-    return dict(ORACLES)
+    return dict(EXPECTED_SQL)

@@ -79,3 +79,8 @@ def test_decode_is_a_projection_without_shuffle(spark):
     raw = spark.createDataFrame([], TOPIC_MESSAGE)
     plan = plan_text(decode(raw.filter(F.col("topic") == "listen_events"), "listen_events"))
     assert "Exchange" not in plan
+
+
+def test_fractions_in_text_fields_take_the_readers_rendering(spark):
+    got = _parse(spark, ['{"b":1.50}', '{"b":10000000.0}', '{"b":-0}'])
+    assert got == [(None, "1.5"), (None, "1.0E7"), (None, "0")]
