@@ -30,14 +30,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise error
 
 
-def await_any(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Block until any of the queries ends, then stop the others.
+def await_any(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Block until any of ``queries`` ends, then stop the others.
 
     A layer of several sinks runs as long as all of them do: when one ends or
-    fails, the rest are stopped, and a failure is raised.
+    fails, the rest are stopped, and a failure is raised. Only these queries are
+    watched, not others of the session.
     """
-    spark.streams.awaitAnyTermination()
-    spark.streams.resetTerminated()
+    while all(query.isActive for query in queries):
+        for query in queries:
+            if query.awaitTermination(poll_seconds):
+                break
     for query in queries:
         if query.isActive:
             query.stop()

@@ -67,5 +67,5 @@ def run_silver(
     if available_now:
         await_all(queries)
     else:
-        await_any(spark, queries)
+        await_any(queries)
     return queries

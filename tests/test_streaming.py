@@ -125,3 +125,16 @@ def test_dimension_state_in_rocksdb(spark, sf0001, scratch):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     got = spark.read.parquet(f"{scratch}/dim")
     assert got.count() == got.select("userId").distinct().count() > 0
+
+
+def test_layer_stops_when_one_query_ends(spark, sf0001, scratch):
+    from eventlake.streaming.runner import await_any
+    from eventlake.streaming.silver import bronze_streams, silver_streams, start_silver
+
+    paths = {n: f"{sf0001}/{n}.parquet" for n in ["auth_events", "listen_events", "page_view_events"]}
+    tables = silver_streams(bronze_streams(spark, paths))
+    lake = Lake(scratch)
+    bounded = start_silver({"fact_auth_events": tables["fact_auth_events"]}, lake, available_now=True)
+    continuous = start_silver({"dim_time": tables["dim_time"]}, lake.child("c"), available_now=False)
+    await_any(bounded + continuous)
+    assert not any(q.isActive for q in bounded + continuous)
