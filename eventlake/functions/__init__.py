@@ -7,6 +7,7 @@ from eventlake.functions.time import (
     epoch_second,
     epoch_seconds,
     event_time,
+    format_epoch,
     iso_week,
     utc_date,
     with_event_time,
@@ -19,6 +20,7 @@ __all__ = [
     "epoch_second",
     "epoch_seconds",
     "event_time",
+    "format_epoch",
     "iso_week",
     "parse_payload",
     "payload_text",

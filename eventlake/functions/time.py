@@ -65,3 +65,20 @@ def day_of_week(ts_ts: Column | str) -> Column:
 def epoch_seconds(ts_ts: Column | str) -> Column:
     """A timestamp as epoch seconds."""
     return F.unix_seconds(_col(ts_ts))
+
+
+def format_epoch(seconds: Column | str) -> Column:
+    """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` text, in UTC; NULL stays NULL."""
+    ts_ts = F.timestamp_seconds(_col(seconds))
+    parts = calendar_parts(ts_ts)
+    second = F.pmod(F.unix_seconds(ts_ts), F.lit(60))
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        parts["year"],
+        parts["month"],
+        parts["day"],
+        parts["hour"],
+        parts["minute"],
+        second,
+    )
+    return F.when(ts_ts.isNotNull(), text)

@@ -158,3 +158,16 @@ def test_calendar_parts_ignore_session_time_zone(spark, logs):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (T, 2024, 12, 30, 0, 0) in got
     assert (T + 10 * D + 60000, 2025, 1, 9, 0, 1) in got
+
+
+def test_format_epoch_is_utc_text(spark):
+    from eventlake.functions.time import format_epoch
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(T // 1000 + 3661,), (59,), (None,)], "s bigint")
+        got = [r[0] for r in df.select(format_epoch("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2024-12-30 01:01:01", "1970-01-01 00:00:59", None]
