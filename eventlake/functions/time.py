@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Whole seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the range of a Spark timestamp.
+MIN_SECOND = -62135596800
+MAX_SECOND = 253402300799
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +26,13 @@ def epoch_second(ts_ms: Column | str) -> Column:
 
 
 def event_time(ts_ms: Column | str) -> Column:
-    """``ts_ts``: the timestamp of the whole second that holds ``ts``."""
-    return F.timestamp_seconds(epoch_second(ts_ms))
+    """``ts_ts``: the timestamp of the whole second that holds ``ts``.
+
+    A ``ts`` outside the timestamp range has no event time and gives NULL, so one
+    corrupt value cannot fail a whole job.
+    """
+    second = epoch_second(ts_ms)
+    return F.when(second.between(MIN_SECOND, MAX_SECOND), F.timestamp_seconds(second))
 
 
 def with_event_time(df: DataFrame, ts: str = "ts", name: str = "ts_ts") -> DataFrame:

@@ -19,7 +19,7 @@ WEEK_MS = 7 * 86400 * 1000
 
 def first_week_activity(auth: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Login events with ``0 <= ts - registration <= 7 days``, both in milliseconds."""
-    gap = F.col("ts") - F.col("registration")
+    gap = F.try_subtract(F.col("ts"), F.col("registration"))
     return (
         identified(auth)
         .select("userId", "ts")
@@ -43,7 +43,7 @@ def session_duration(*logs: DataFrame) -> DataFrame:
         )
         events = part if events is None else events.unionByName(part)
     sessions = events.groupBy("userId", "sessionId").agg(
-        (F.max("ts") - F.min("ts")).alias("__length_ms")
+        F.try_subtract(F.max("ts"), F.min("ts")).alias("__length_ms")
     )
     return sessions.groupBy("userId").agg(
         F.count(F.lit(1)).alias("sessions"),

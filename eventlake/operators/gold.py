@@ -121,7 +121,7 @@ def new_user_week1_behavior(fact_auth: DataFrame, dim_user: DataFrame) -> DataFr
     pairs = fact_auth.select("userId", "ts_ts", "sessionId").join(
         dim_user.select("userId", "registration"), "userId"
     )
-    days = (epoch_seconds("ts_ts") - F.col("registration")) / F.lit(86400)
+    days = F.try_subtract(epoch_seconds("ts_ts"), F.col("registration")) / F.lit(86400)
     return (
         pairs.filter(days <= F.lit(7))
         .groupBy("userId")

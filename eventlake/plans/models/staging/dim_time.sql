@@ -8,11 +8,18 @@ WITH combined_ts AS (
     SELECT ts FROM bronze_page_view_events
 ),
 with_ts_ts AS (
-    SELECT ts, timestamp_seconds(floor(ts / 1000)) AS ts_ts, floor(ts / 1000) AS s
+    SELECT
+        ts,
+        CASE WHEN floor(ts / 1000) BETWEEN -62135596800 AND 253402300799
+             THEN timestamp_seconds(floor(ts / 1000)) END AS ts_ts
     FROM combined_ts
 ),
 with_date AS (
-    SELECT ts, ts_ts, s, date_from_unix_date(CAST(floor(s / 86400) AS INT)) AS d
+    SELECT
+        ts,
+        ts_ts,
+        unix_seconds(ts_ts) AS s,
+        date_from_unix_date(CAST(floor(unix_seconds(ts_ts) / 86400) AS INT)) AS d
     FROM with_ts_ts
 )
 SELECT

@@ -1,4 +1,9 @@
--- One row per login attempt by a known user, with its whole UTC second.
-SELECT ts, timestamp_seconds(floor(ts / 1000)) AS ts_ts, userId, sessionId, level, success
+-- One row per login attempt by a known user, with its whole UTC second
+-- (NULL when ts is NULL or outside the timestamp range).
+SELECT
+    ts,
+    CASE WHEN floor(ts / 1000) BETWEEN -62135596800 AND 253402300799
+         THEN timestamp_seconds(floor(ts / 1000)) END AS ts_ts,
+    userId, sessionId, level, success
 FROM bronze_auth_events
 WHERE userId IS NOT NULL

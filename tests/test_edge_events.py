@@ -9,10 +9,15 @@ import pytest
 from eventlake.operators import activity, dashboards, gold, silver
 from eventlake.schemas import AUTH_EVENTS, LISTEN_EVENTS, PAGE_VIEW_EVENTS
 
+from pyspark.sql import functions as F
+
 T = 1735516800000  # Monday 2024-12-30 00:00:00 UTC, in ISO week 1 of 2025
 D = 86400000
 
 
+AUTH_EVENTS_TYPES = [(f.name, f.dataType.simpleString()) for f in AUTH_EVENTS.fields]
+
+
 def _rows(schema, rows):
     names = schema.fieldNames()
     return [tuple(r.get(n) for n in names) for r in rows]
@@ -171,3 +176,18 @@ def test_format_epoch_is_utc_text(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2024-12-30 01:01:01", "1970-01-01 00:00:59", None]
+
+
+def test_out_of_range_time_gives_null_not_a_failure(spark):
+    rows = [(10**18, 1, 5, "free", True), (-(10**18), 1, 5, "free", True), (T, 1, 5, "free", True)]
+    auth = spark.createDataFrame(
+        [dict(ts=t, userId=u, sessionId=s, level=lv, success=ok, registration=-(2**63) + 1) for t, u, s, lv, ok in rows],
+        "ts bigint, userId bigint, sessionId bigint, level string, success boolean, registration bigint",
+    )
+    full = auth.select(*[F.col(c) if c in auth.columns else F.lit(None).cast(t).alias(c) for c, t in AUTH_EVENTS_TYPES])
+    facts = silver.fact_auth_events(full).collect()
+    assert sorted(r.ts_ts is None for r in facts) == [False, True, True]
+    assert silver.dim_time(full, full.limit(0), full.limit(0)).count() == 3
+    # Time differences that overflow a 64-bit integer drop the pair instead of failing.
+    assert activity.first_week_activity(full, silver.dim_user(full)).count() == 0
+    assert gold.new_user_week1_behavior(silver.fact_auth_events(full), silver.dim_user(full)).count() == 0
