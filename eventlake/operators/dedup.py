@@ -33,12 +33,22 @@ def first_per_key(
     )
 
 
-def dedup_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dedup_stream(
+    stream: DataFrame,
+    keys: Sequence[str],
+    event_time: str | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
     """Emit the first row seen for each key, across micro-batches and restarts.
 
-    There is no watermark, so state keeps every key and a late row for a new key
-    is still emitted.
+    By default there is no watermark: state keeps every key, and a late row for a
+    new key is still emitted. Passing ``event_time`` and ``horizon`` (such as
+    ``"6 hours"``) bounds the state instead: a key is remembered for ``horizon``
+    of event time, and rows older than the watermark are dropped. That trades
+    completeness for bounded state, so it is opt-in.
     """
+    if event_time is not None and horizon is not None:
+        return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(keys))
     return stream.dropDuplicates(list(keys))
 
 

@@ -87,18 +87,21 @@ def _event_times(*logs: DataFrame) -> DataFrame:
     return union
 
 
-def dim_time(auth: DataFrame, listen: DataFrame, page: DataFrame) -> DataFrame:
+def dim_time(
+    auth: DataFrame, listen: DataFrame, page: DataFrame, state_horizon: str | None = None
+) -> DataFrame:
     """One row per distinct event millisecond in the three facts, with calendar parts.
 
     The three inputs share one deduplication: a ``ts`` seen in any of them is
-    emitted once.
+    emitted once. As a stream, ``state_horizon`` optionally bounds the state to
+    that much event time, dropping rows behind the watermark (see ``dedup_stream``).
     """
     seen = _event_times(identified(auth), identified(listen), identified(page))
     if seen.isStreaming:
-        seen = dedup_stream(seen, ["ts"])
-    else:
-        seen = seen.distinct()
-    return _time_rows(with_event_time(seen))
+        if state_horizon is None:
+            return _time_rows(with_event_time(dedup_stream(seen, ["ts"])))
+        return _time_rows(dedup_stream(with_event_time(seen), ["ts"], "ts_ts", state_horizon))
+    return _time_rows(with_event_time(seen.distinct()))
 
 
 def dim_user_distinct(auth: DataFrame) -> DataFrame:

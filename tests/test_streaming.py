@@ -138,3 +138,15 @@ def test_layer_stops_when_one_query_ends(spark, sf0001, scratch):
     continuous = start_silver({"dim_time": tables["dim_time"]}, lake.child("c"), available_now=False)
     await_any(bounded + continuous)
     assert not any(q.isActive for q in bounded + continuous)
+
+
+def test_bounded_time_state_keeps_each_millisecond_once(spark, sf0001, scratch):
+    paths = {n: f"{sf0001}/{n}.parquet" for n in ["auth_events", "listen_events", "page_view_events"]}
+    streams = {n: read_stream(spark, p, SILVER_INPUTS[n]) for n, p in paths.items()}
+    stream = silver.dim_time(streams["auth_events"], streams["listen_events"], streams["page_view_events"], "3650 days")
+    _run(stream, f"{scratch}/dim", f"{scratch}/ck")
+    got = spark.read.schema(SILVER["dim_time"]).parquet(f"{scratch}/dim")
+    assert got.count() == got.select("ts").distinct().count()
+    bronze = read_bronze(spark, paths)
+    batch = silver.dim_time(bronze["auth_events"], bronze["listen_events"], bronze["page_view_events"])
+    assert got.exceptAll(batch).count() == 0
