@@ -48,9 +48,13 @@ def _bronze_paths(lake: Lake) -> dict[str, str]:
     return {name: lake.bronze(name) for name in SOURCE_LOGS}
 
 
-def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
-    """Run the stage named in ``argv``; return its report, if it has one."""
-    parser = argparse.ArgumentParser(prog="eventlake", description=__doc__.split("\n\n")[0])
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="eventlake",
+        description=__doc__.split("\n\n")[0],
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog=__doc__.split("\n\n", 1)[1],
+    )
     parser.add_argument("stage", choices=[
         "ingest", "silver", "gold", "dashboards", "sql-models", "full-refresh", "register", "serve", "quality",
     ])
@@ -62,7 +66,16 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
     parser.add_argument("--batch", action="store_true", help="silver as one batch refresh")
     parser.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
     parser.add_argument("--database", default="gold", help="catalog database of the SQL route's marts")
-    args = parser.parse_args(argv)
+    return parser
+
+
+def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
+    """Run the stage named in ``argv``; return its report, if it has one."""
+    return execute(spark, build_parser().parse_args(argv))
+
+
+def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run one parsed stage; return its report, if it has one."""
     lake = Lake(args.lake)
     if args.rocksdb:
         use_rocksdb_state(spark)
@@ -105,8 +118,9 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame | None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    args = build_parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("eventlake").getOrCreate()
-    report = run(spark, sys.argv[1:] if argv is None else argv)
+    report = execute(spark, args)
     if report is not None:
         report.show(100, truncate=False)
 
