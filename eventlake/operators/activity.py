@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.time import calendar_parts, event_time, utc_date
 from eventlake.operators.silver import identified
+from eventlake.operators.skew import salted_join
 
 WEEK_MS = 7 * 86400 * 1000
 
@@ -20,10 +21,9 @@ WEEK_MS = 7 * 86400 * 1000
 def first_week_activity(auth: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Login events with ``0 <= ts - registration <= 7 days``, both in milliseconds."""
     gap = F.try_subtract(F.col("ts"), F.col("registration"))
+    logins = identified(auth).select("userId", "ts")
     return (
-        identified(auth)
-        .select("userId", "ts")
-        .join(dim_user.select("userId", "registration"), "userId")
+        salted_join(logins, dim_user.select("userId", "registration"), ["userId"])
         .filter((gap >= F.lit(0)) & (gap <= F.lit(WEEK_MS)))
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("first_week_events"))
@@ -74,7 +74,7 @@ def upgraded_users(auth: DataFrame) -> DataFrame:
     )
     paid = rows.filter(F.col("level") == F.lit("paid")).select("userId", "ts")
     return (
-        paid.join(first_free, "userId")
+        salted_join(paid, first_free, ["userId"])
         .filter(F.col("ts") > F.col("__first_free"))
         .groupBy("userId")
         .agg(F.min("ts").alias("upgraded_at"))

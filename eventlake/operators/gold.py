@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import calendar_parts, epoch_seconds, iso_week
+from eventlake.operators.skew import salted_join
 
 
 def _with_session(value: Column) -> Column:
@@ -26,14 +27,14 @@ def daily_user_listen_counts(fact_listen: DataFrame, dim_time: DataFrame) -> Dat
     one row per second, weighted by that second's time rows, gives the same
     counts without materializing the many-to-many pairs. A time row's calendar
     parts are those of its second, so they are taken from ``ts_ts`` after the
-    join, and the per-second table stays partitioned by the join key.
+    join. A second holding a large share of the plays is spread over many tasks.
     """
     seconds = (
         dim_time.filter(F.col("ts_ts").isNotNull())
         .groupBy("ts_ts")
         .agg(F.count(F.lit(1)).alias("__time_rows"))
     )
-    pairs = fact_listen.select("userId", "sessionId", "ts_ts").join(seconds, "ts_ts")
+    pairs = salted_join(fact_listen.select("userId", "sessionId", "ts_ts"), seconds, ["ts_ts"])
     parts = calendar_parts("ts_ts")
     return pairs.groupBy(
         "userId", parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day")
@@ -116,10 +117,11 @@ def new_user_week1_behavior(fact_auth: DataFrame, dim_user: DataFrame) -> DataFr
     """Login events with ``(epoch seconds of ts_ts - registration) / 86400 <= 7``.
 
     ``registration`` is in milliseconds, so nearly every pair passes; the metric
-    is kept as it is known.
+    is kept as it is known. A user with a large share of the logins is spread
+    over many tasks in the join.
     """
-    pairs = fact_auth.select("userId", "ts_ts", "sessionId").join(
-        dim_user.select("userId", "registration"), "userId"
+    pairs = salted_join(
+        fact_auth.select("userId", "ts_ts", "sessionId"), dim_user.select("userId", "registration"), ["userId"]
     )
     days = F.try_subtract(epoch_seconds("ts_ts"), F.col("registration")) / F.lit(86400)
     return (

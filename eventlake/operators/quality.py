@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.decode import all_fields_null, parse_payload
+from eventlake.operators.skew import HOT_KEYS, salted_join
 from eventlake.schemas import TOPICS
 
 
@@ -54,14 +55,12 @@ def _repeats(messages: DataFrame) -> DataFrame:
             "value",
         ).alias("__h"),
     )
-    candidates = (
-        hashed.groupBy("topic", "partition", "__h")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select("topic", "partition", "__h")
-    )
+    keys = ["topic", "partition", "__h"]
+    candidates = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+    # The largest groups of copies are spread over many tasks in the semi-join.
+    hot = candidates.orderBy(F.col("__n").desc()).limit(HOT_KEYS).select(*keys)
     groups = (
-        hashed.join(candidates, ["topic", "partition", "__h"], "left_semi")
+        salted_join(hashed, candidates.select(*keys), keys, "left_semi", hot=hot)
         .groupBy("topic", "partition", "key", "value")
         .agg(F.count(F.lit(1)).alias("__copies"))
     )
