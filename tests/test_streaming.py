@@ -150,3 +150,21 @@ def test_bounded_time_state_keeps_each_millisecond_once(spark, sf0001, scratch):
     bronze = read_bronze(spark, paths)
     batch = silver.dim_time(bronze["auth_events"], bronze["listen_events"], bronze["page_view_events"])
     assert got.exceptAll(batch).count() == 0
+
+
+def test_hot_key_is_deduplicated_in_two_steps(spark, scratch):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("key"),
+        F.col("id").cast("string").alias("value"),
+        F.col("id").alias("ts"),
+    )
+    rows.write.parquet(f"{scratch}/in")
+    query = append_stream(
+        dedup_stream(read_stream(spark, f"{scratch}/in", KV), ["key"]), f"{scratch}/out", f"{scratch}/ck", available_now=True
+    )
+    await_all([query])
+    operators = [op["operatorName"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert operators.count("dedupe") == 2
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == got.select("key").distinct().count() == 2001
+    assert got.exceptAll(rows).count() == 0
