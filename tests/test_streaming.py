@@ -166,5 +166,5 @@ def test_hot_key_is_deduplicated_in_two_steps(spark, scratch):
     operators = [op["operatorName"] for p in query.recentProgress for op in p["stateOperators"]]
     assert operators.count("dedupe") == 2
     got = spark.read.parquet(f"{scratch}/out")
-    assert got.count() == got.select("key").distinct().count() == 2001
+    assert got.count() == got.select("key").distinct().count() == rows.select("key").distinct().count()
     assert got.exceptAll(rows).count() == 0
