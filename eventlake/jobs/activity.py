@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.common import bronze, table_path
 from eventlake.operators import activity, silver
+from eventlake.operators.quality import log_quality as bronze_log_quality
 from eventlake.operators.quality import topic_payload_quality as payload_quality
-from eventlake.schemas import STATUS_CHANGE_EVENTS
+from eventlake.schemas import STATUS_CHANGE_EVENTS, TOPICS
 from eventlake.sources.tables import read_table
 from eventlake.sources.topics import read_topic_archive
 
@@ -50,3 +51,9 @@ def topic_payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic of the archived feed: messages, undecodable, userless and repeated payloads."""
     feed = table_path(tables_dir, "topic_messages")
     return payload_quality(read_topic_archive(spark, feed, streaming=False))
+
+
+def log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze log: rows missing user, session or time, 1970 times, odd levels, exact repeats."""
+    logs = {name: read_table(spark, table_path(tables_dir, name), schema) for name, schema in TOPICS.items()}
+    return bronze_log_quality(logs)

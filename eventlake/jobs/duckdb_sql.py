@@ -252,6 +252,23 @@ DAILY_ACTIVE_USERS = f"""
     )
     GROUP BY 1"""
 
+def _log_quality(name: str) -> str:
+    return f"""
+    SELECT '{name}' AS log,
+           CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE userId IS NULL) AS BIGINT) AS no_user,
+           CAST(count(*) FILTER (WHERE sessionId IS NULL) AS BIGINT) AS no_session,
+           CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS no_time,
+           CAST(count(*) FILTER (WHERE ts >= 0 AND ts < 31536000000) AS BIGINT) AS ts_in_1970,
+           CAST(count(*) FILTER (WHERE level IS NOT NULL AND level NOT IN ('free', 'paid')) AS BIGINT) AS odd_level,
+           CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) AS repeated
+    FROM {name}"""
+
+
+LOG_QUALITY = "\n    UNION ALL ".join(
+    _log_quality(n) for n in ["auth_events", "listen_events", "page_view_events", "status_change_events"]
+)
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -294,6 +311,7 @@ EXPECTED_SQL = {
     "stream_dim_time": _DIM_TIME,
     "level_changes": LEVEL_CHANGES,
     "daily_active_users": DAILY_ACTIVE_USERS,
+    "log_quality": LOG_QUALITY,
 }
 
 

@@ -34,37 +34,35 @@ def _flags(parsed: Column | None, schema) -> Column:
     )
 
 
-def _repeats(messages: DataFrame) -> DataFrame:
-    """Per topic, messages whose key and value repeat a message at a lower offset.
+def count_repeats(df: DataFrame, scope: list[str], compared: list[str]) -> DataFrame:
+    """Per ``scope`` group, rows equal in ``compared`` to another row of the group,
+    counting all but one row of each set of equals; NULL equals NULL.
 
-    A 64-bit hash of (key, value) finds the candidate groups with a shuffle of
-    hashes only; messages in those groups are then compared byte for byte, so the
-    hash decides nothing on its own. When the candidates are few, adaptive
-    execution measures them and broadcasts them into the semi-join, and the
-    payloads of unique messages never cross the network.
+    A 64-bit hash of the compared columns finds the candidate sets with a shuffle
+    of hashes only; rows in those sets are then compared column for column, so
+    the hash decides nothing on its own. When the candidates are few, adaptive
+    execution measures them and broadcasts them into the semi-join, and unique
+    rows never cross the network. The largest sets of copies are spread over many
+    tasks in the semi-join.
     """
-    hashed = messages.select(
-        "topic",
-        "partition",
-        "key",
-        "value",
-        F.xxhash64(
-            F.coalesce(F.length("key"), F.lit(-1)),
-            "key",
-            F.coalesce(F.length("value"), F.lit(-1)),
-            "value",
-        ).alias("__h"),
-    )
-    keys = ["topic", "partition", "__h"]
+    # The hash skips NULLs, so each column's NULL flag is hashed too.
+    hashed_columns = [part for c in compared for part in (F.col(c).isNull(), F.col(c))]
+    hashed = df.select(*scope, *compared, F.xxhash64(*hashed_columns).alias("__h"))
+    keys = scope + ["__h"]
     candidates = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    # The largest groups of copies are spread over many tasks in the semi-join.
     hot = candidates.orderBy(F.col("__n").desc()).limit(HOT_KEYS).select(*keys)
-    groups = (
+    sets = (
         salted_join(hashed, candidates.select(*keys), keys, "left_semi", hot=hot)
-        .groupBy("topic", "partition", "key", "value")
+        .groupBy(*scope, *compared)
         .agg(F.count(F.lit(1)).alias("__copies"))
     )
-    return groups.groupBy("topic").agg(F.sum(F.col("__copies") - F.lit(1)).alias("repeated"))
+    return sets.groupBy(*scope).agg(F.sum(F.col("__copies") - F.lit(1)).alias("repeated"))
+
+
+def _repeats(messages: DataFrame) -> DataFrame:
+    """Per topic, messages whose key and value repeat a message at a lower offset."""
+    per_partition = count_repeats(messages, ["topic", "partition"], ["key", "value"])
+    return per_partition.groupBy("topic").agg(F.sum("repeated").alias("repeated"))
 
 
 def topic_payload_quality(messages: DataFrame) -> DataFrame:
@@ -87,3 +85,29 @@ def topic_payload_quality(messages: DataFrame) -> DataFrame:
             F.coalesce(F.col("repeated"), F.lit(0)).cast("bigint").alias("repeated"),
         )
     )
+
+
+# ts values from 1970-01-01 up to 1971-01-01 in epoch milliseconds: times sent in seconds land here.
+YEAR_1970_MS = 31536000000
+
+
+def log_quality(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per bronze log: rows, rows without user, session or time, times in 1970,
+    levels other than exactly 'free', 'paid' or NULL, and exact repeats."""
+    report = None
+    for name, log in logs.items():
+        counts = log.groupBy().agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("userId").isNull()).alias("no_user"),
+            F.count_if(F.col("sessionId").isNull()).alias("no_session"),
+            F.count_if(F.col("ts").isNull()).alias("no_time"),
+            F.count_if((F.col("ts") >= F.lit(0)) & (F.col("ts") < F.lit(YEAR_1970_MS))).alias("ts_in_1970"),
+            F.count_if(F.col("level").isNotNull() & ~F.col("level").isin("free", "paid")).alias("odd_level"),
+        )
+        counts = counts.select(F.lit(name).alias("log"), "*")
+        repeats = count_repeats(log.withColumn("log", F.lit(name)), ["log"], log.columns)
+        row = counts.join(repeats, "log", "left").select(
+            *counts.columns, F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated")
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
