@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.decode import all_fields_null, parse_payload
-from eventlake.operators.skew import HOT_KEYS, salted_join
+from eventlake.operators.skew import salted_join, top_keys
 from eventlake.schemas import TOPICS
 
 
@@ -50,7 +50,7 @@ def count_repeats(df: DataFrame, scope: list[str], compared: list[str]) -> DataF
     hashed = df.select(*scope, *compared, F.xxhash64(*hashed_columns).alias("__h"))
     keys = scope + ["__h"]
     candidates = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    hot = candidates.orderBy(F.col("__n").desc()).limit(HOT_KEYS).select(*keys)
+    hot = top_keys(candidates, keys, "__n")
     sets = (
         salted_join(hashed, candidates.select(*keys), keys, "left_semi", hot=hot)
         .groupBy(*scope, *compared)

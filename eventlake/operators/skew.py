@@ -21,13 +21,23 @@ SALT = "__salt"
 HOT = "__hot"
 
 
+def top_keys(counts: DataFrame, keys: Sequence[str], count: str, limit: int = HOT_KEYS) -> DataFrame:
+    """The ``limit`` keys with the largest ``count``, at most ``limit`` rows of ``keys``.
+
+    Ties are broken by the keys, so the set is the same however often it is
+    computed: the rows and the per-key side of a salted join must agree on it.
+    """
+    order = [F.col(count).desc()] + [F.col(k).asc_nulls_first() for k in keys]
+    return counts.orderBy(*order).limit(limit).select(*keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEYS) -> DataFrame:
     """The ``limit`` keys with the most rows, at most ``limit`` rows of ``keys``.
 
     Counts are combined map-side; the top-k keeps ``limit`` rows per task.
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.orderBy(F.col("__rows").desc()).limit(limit).select(*keys)
+    return top_keys(counts, keys, "__rows", limit)
 
 
 def _salt_buckets(rows: DataFrame) -> int:

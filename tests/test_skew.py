@@ -72,3 +72,13 @@ def test_hot_user_is_combined_before_the_shuffle(spark):
         plan = plan_text(df, "simple")
         exchange = plan.index("Exchange")
         assert "partial_" in plan[exchange:]
+
+
+def test_hot_key_set_is_the_same_on_every_evaluation(spark):
+    from eventlake.operators.skew import hot_keys
+
+    # Every key ties on its count, so only the tie-break decides the set.
+    rows = spark.range(20000).select((F.col("id") % 5000).alias("k")).repartition(13, F.rand(seed=3))
+    first = sorted(r.k for r in hot_keys(rows, ["k"], 100).collect())
+    again = sorted(r.k for r in hot_keys(rows.repartition(7), ["k"], 100).collect())
+    assert first == again == list(range(100))
