@@ -1,4 +1,4 @@
-"""Feed validation: what each topic's payloads look like before ingest."""
+"""Validation: what the raw feed and the bronze logs hold before they are modelled."""
 
 from __future__ import annotations
 
