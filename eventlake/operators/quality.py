@@ -91,10 +91,13 @@ def topic_payload_quality(messages: DataFrame) -> DataFrame:
 YEAR_1970_MS = 31536000000
 
 
+LOG_CHECKS = ["rows", "no_user", "no_session", "no_time", "ts_in_1970", "odd_level", "repeated"]
+
+
 def log_quality(logs: dict[str, DataFrame]) -> DataFrame:
     """Per bronze log: rows, rows without user, session or time, times in 1970,
     levels other than exactly 'free', 'paid' or NULL, and exact repeats."""
-    report = None
+    parts = None
     for name, log in logs.items():
         counts = log.groupBy().agg(
             F.count(F.lit(1)).alias("rows"),
@@ -103,11 +106,12 @@ def log_quality(logs: dict[str, DataFrame]) -> DataFrame:
             F.count_if(F.col("ts").isNull()).alias("no_time"),
             F.count_if((F.col("ts") >= F.lit(0)) & (F.col("ts") < F.lit(YEAR_1970_MS))).alias("ts_in_1970"),
             F.count_if(F.col("level").isNotNull() & ~F.col("level").isin("free", "paid")).alias("odd_level"),
+            F.lit(0).cast("bigint").alias("repeated"),
         )
-        counts = counts.select(F.lit(name).alias("log"), "*")
-        repeats = count_repeats(log.withColumn("log", F.lit(name)), ["log"], log.columns)
-        row = counts.join(repeats, "log", "left").select(
-            *counts.columns, F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated")
+        repeats = count_repeats(log.withColumn("log", F.lit(name)), ["log"], log.columns).select(
+            *[F.lit(0).cast("bigint").alias(c) for c in LOG_CHECKS[:-1]], F.col("repeated").cast("bigint")
         )
-        report = row if report is None else report.unionByName(row)
-    return report
+        for part in (counts, repeats):
+            tagged = part.select(F.lit(name).alias("log"), *LOG_CHECKS)
+            parts = tagged if parts is None else parts.unionByName(tagged)
+    return parts.groupBy("log").agg(*[F.sum(c).cast("bigint").alias(c) for c in LOG_CHECKS])

@@ -62,6 +62,9 @@ def test_dimension_pick_combines_before_shuffle(spark, sf001):
         activity.session_duration,
         activity.upgraded_users,
         activity.topic_payload_quality,
+        activity.log_quality,
+        activity.level_changes,
+        activity.daily_active_users,
         activity.first_week_activity,
         activity.listeners_by_level,
     ],
