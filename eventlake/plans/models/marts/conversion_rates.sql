@@ -2,8 +2,8 @@
 WITH counts AS (
     SELECT
         userId,
-        count(CASE WHEN level = 'free' THEN 1 END) AS free_count,
-        count(CASE WHEN level = 'paid' THEN 1 END) AS paid_count
+        count_if(level = 'free') AS free_count,
+        count_if(level = 'paid') AS paid_count
     FROM fact_auth_events
     GROUP BY userId
 )
