@@ -47,6 +47,11 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_users(logs["auth_events"], logs["listen_events"], logs["page_view_events"])
 
 
+def hourly_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of day."""
+    return activity.hourly_listening(silver.fact_listen_events(bronze(spark, tables_dir)["listen_events"]))
+
+
 def topic_payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic of the archived feed: messages, undecodable, userless and repeated payloads."""
     feed = table_path(tables_dir, "topic_messages")

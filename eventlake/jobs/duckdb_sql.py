@@ -269,6 +269,11 @@ LOG_QUALITY = "\n    UNION ALL ".join(
     _log_quality(n) for n in ["auth_events", "listen_events", "page_view_events", "status_change_events"]
 )
 
+HOURLY_LISTENING = f"""
+    SELECT CAST(hour(ts_ts) AS INT) AS hour, CAST(count(*) AS BIGINT) AS plays,
+           CAST(count(DISTINCT userId) AS BIGINT) AS listeners
+    FROM ({_FACT_LISTEN}) GROUP BY 1"""
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -312,6 +317,7 @@ EXPECTED_SQL = {
     "level_changes": LEVEL_CHANGES,
     "daily_active_users": DAILY_ACTIVE_USERS,
     "log_quality": LOG_QUALITY,
+    "hourly_listening": HOURLY_LISTENING,
 }
 
 

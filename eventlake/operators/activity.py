@@ -3,7 +3,8 @@
 ``first_week_activity`` compares times in one unit, ``session_duration``
 measures sessions, ``listeners_by_level`` counts people at the level they played
 on, and ``upgraded_users`` follows the order of logins. ``level_changes`` reads
-the status-change log, and ``daily_active_users`` counts people per day.
+the status-change log, ``daily_active_users`` counts people per day and
+``hourly_listening`` plays and listeners per hour of day.
 """
 
 from __future__ import annotations
@@ -102,3 +103,11 @@ def daily_active_users(*logs: DataFrame) -> DataFrame:
         part = identified(log).select("userId", utc_date(event_time("ts")).alias("date"))
         seen = part if seen is None else seen.unionByName(part)
     return seen.groupBy("date").agg(F.countDistinct("userId").alias("active_users"))
+
+
+def hourly_listening(fact_listen: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of day; plays with no time form the NULL hour."""
+    hour = calendar_parts("ts_ts")["hour"].alias("hour")
+    return fact_listen.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("userId").alias("listeners")
+    )

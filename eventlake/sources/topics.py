@@ -38,16 +38,20 @@ def read_topic(
 
 
 def read_topic_archive(
-    spark: SparkSession, path: str, topic: str | None = None, streaming: bool = True
+    spark: SparkSession, path: str, topic: str | None = None, streaming: bool = True, **options: str
 ) -> DataFrame:
     """Read messages archived as Parquet with the broker's columns.
 
     As a stream, files added to the folder later are picked up by the next
-    micro-batch, and a checkpoint records which files were consumed. The topic
+    micro-batch, and a checkpoint records which files were consumed; ``options``
+    go to the file source (``maxFilesPerTrigger`` bounds a batch). The topic
     filter is pushed into the Parquet scan.
     """
     if streaming:
-        df = spark.readStream.schema(TOPIC_MESSAGE).parquet(stream_path(path))
+        reader = spark.readStream.schema(TOPIC_MESSAGE)
+        for key, value in options.items():
+            reader = reader.option(key, value)
+        df = reader.parquet(stream_path(path))
     else:
         df = spark.read.schema(TOPIC_MESSAGE).parquet(path)
     if topic is not None:
