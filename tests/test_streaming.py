@@ -8,7 +8,7 @@ from eventlake.lake import Lake
 from eventlake.operators import silver
 from eventlake.operators.dedup import dedup_stream
 from eventlake.plans.refresh import read_bronze
-from eventlake.schemas import LISTEN_EVENTS, SILVER, TOPIC_MESSAGE, struct
+from eventlake.schemas import LISTEN_EVENTS, SILVER, TOPIC_MESSAGE, TOPICS, struct
 from eventlake.sources.sinks import append_stream
 from eventlake.sources.tables import read_stream, read_table
 from eventlake.sources.topics import read_topic_archive
@@ -168,3 +168,17 @@ def test_hot_key_is_deduplicated_in_two_steps(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == got.select("key").distinct().count() == rows.select("key").distinct().count()
     assert got.exceptAll(rows).count() == 0
+
+
+def test_ingest_one_file_per_batch_equals_one_batch(spark, sf0001, scratch):
+    feed = spark.read.parquet(f"{sf0001}/topic_messages.parquet")
+    staged = f"{scratch}/feed"
+    feed.repartition(3).write.parquet(staged)
+    small, whole = Lake(f"{scratch}/a"), Lake(f"{scratch}/b")
+    stream = read_topic_archive(spark, staged, "auth_events", maxFilesPerTrigger="1")
+    query = start_ingest(stream, "auth_events", small, available_now=True)
+    await_all([query])
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
+    await_all([start_ingest(read_topic_archive(spark, staged, "auth_events"), "auth_events", whole, available_now=True)])
+    schema = TOPICS["auth_events"]
+    assert _sink(spark, small.bronze("auth_events"), schema) == _sink(spark, whole.bronze("auth_events"), schema)
