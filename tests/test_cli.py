@@ -44,3 +44,23 @@ def test_streaming_stages(spark, sf0001, scratch):
 def test_a_topic_source_is_required(spark, scratch):
     with pytest.raises(SystemExit):
         run(spark, ["ingest", "--topic", "auth_events", "--lake", scratch])
+
+
+def test_command_line_program(sf0001, scratch):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "eventlake", "full-refresh", "--lake", scratch, "--archive", f"{sf0001}/topic_messages.parquet"],
+        capture_output=True,
+        text=True,
+        timeout=600,
+        env=env,
+        cwd=scratch,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    for table in ["auth_events", "dim_time", "new_user_week1_behavior"]:
+        assert table in done.stdout
