@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.common import bronze, table_path
 from eventlake.operators import activity, silver
+from eventlake.operators.quality import ingest_lag as feed_lag
 from eventlake.operators.quality import log_quality as bronze_log_quality
 from eventlake.operators.quality import topic_payload_quality as payload_quality
 from eventlake.schemas import STATUS_CHANGE_EVENTS, TOPICS
@@ -62,3 +63,9 @@ def log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze log: rows missing user, session or time, 1970 times, odd levels, exact repeats."""
     logs = {name: read_table(spark, table_path(tables_dir, name), schema) for name, schema in TOPICS.items()}
     return bronze_log_quality(logs)
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic of the archived feed, messages by how late they reached the broker."""
+    feed = table_path(tables_dir, "topic_messages")
+    return feed_lag(read_topic_archive(spark, feed, streaming=False))

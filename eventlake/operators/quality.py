@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.decode import all_fields_null, parse_payload
+from eventlake.functions.time import event_time
 from eventlake.operators.skew import salted_join, top_keys
 from eventlake.schemas import TOPICS
 
@@ -115,3 +116,26 @@ def log_quality(logs: dict[str, DataFrame]) -> DataFrame:
             tagged = part.select(F.lit(name).alias("log"), *LOG_CHECKS)
             parts = tagged if parts is None else parts.unionByName(tagged)
     return parts.groupBy("log").agg(*[F.sum(c).cast("bigint").alias(c) for c in LOG_CHECKS])
+
+
+# Lag of a message behind its event: bucket label and upper bound in milliseconds, in order.
+LAG_BUCKETS = [("under 1 minute", 60_000), ("under 1 hour", 3_600_000), ("under 1 day", 86_400_000)]
+
+
+def ingest_lag(messages: DataFrame) -> DataFrame:
+    """Per topic, messages by how long after their event time they reached the broker.
+
+    The lag is the broker timestamp minus the decoded event ``ts``, in
+    milliseconds. Buckets: ``no event time`` (undecodable, missing or out-of-range
+    ``ts``), ``before event`` (negative lag), then the buckets of ``LAG_BUCKETS``,
+    and ``1 day or more``. A stream with a watermark would drop the late buckets.
+    """
+    event_ms = _per_topic(lambda parsed, schema: parsed["ts"] if parsed is not None else F.lit(None).cast("bigint"))
+    broker_ms = F.unix_millis(F.col("timestamp"))
+    lag = F.try_subtract(broker_ms, event_ms)
+    known = event_ms.isNotNull() & event_time(event_ms).isNotNull() & lag.isNotNull()
+    bucket = F.when(~known, F.lit("no event time")).when(lag < 0, F.lit("before event"))
+    for label, bound in LAG_BUCKETS:
+        bucket = bucket.when(lag < F.lit(bound), F.lit(label))
+    bucket = bucket.otherwise(F.lit("1 day or more"))
+    return messages.groupBy("topic", bucket.alias("lag")).agg(F.count(F.lit(1)).alias("messages"))

@@ -78,3 +78,37 @@ def test_counts_on_the_feed_match_brute_force(spark, data_root):
             row[3] += min(seen[(m["topic"], m["partition"], m["key"], m["value"])]) < m["offset"]
         got = {r.topic: [r.messages, r.unparsed, r.no_user, r.repeated] for r in job(spark, tables).collect()}
         assert got == dict(want), folder
+
+
+def test_ingest_lag_matches_brute_force(spark, data_root):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from eventlake.jobs.activity import ingest_lag
+    from eventlake.schemas import TOPICS
+    from tests.test_bronze_ingest import brute_force_decode
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for folder in ["sf0.01", "odd"]:
+        tables = f"{data_root}/{folder}"
+        want = defaultdict(int)
+        for m in pq.read_table(f"{tables}/topic_messages.parquet").to_pylist():
+            schema = TOPICS[m["topic"]]
+            ts = dict(zip(schema.fieldNames(), brute_force_decode(m["value"], schema)))["ts"]
+            broker = (m["timestamp"] - epoch) // dt.timedelta(milliseconds=1)
+            if ts is None or not -62135596800 <= ts // 1000 <= 253402300799:
+                bucket = "no event time"
+            elif broker - ts < 0:
+                bucket = "before event"
+            elif broker - ts < 60_000:
+                bucket = "under 1 minute"
+            elif broker - ts < 3_600_000:
+                bucket = "under 1 hour"
+            elif broker - ts < 86_400_000:
+                bucket = "under 1 day"
+            else:
+                bucket = "1 day or more"
+            want[(m["topic"], bucket)] += 1
+        got = {(r.topic, r.lag): r.messages for r in ingest_lag(spark, tables).collect()}
+        assert got == dict(want), folder
