@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventlake.functions.decode import all_fields_null, parse_payload
 from eventlake.functions.time import event_time
 from eventlake.operators.skew import salted_join, top_keys
-from eventlake.schemas import TOPICS
+from eventlake.schemas import TOPICS, struct
+
+EVENT_TIME_ONLY = struct("ts BIGINT")
 
 
 def _per_topic(check) -> Column:
@@ -130,7 +132,10 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
     ``ts``), ``before event`` (negative lag), then the buckets of ``LAG_BUCKETS``,
     and ``1 day or more``. A stream with a watermark would drop the late buckets.
     """
-    event_ms = _per_topic(lambda parsed, schema: parsed["ts"] if parsed is not None else F.lit(None).cast("bigint"))
+    # Every topic carries ts as BIGINT, and fields decode independently, so a
+    # ts-only schema gives the same value as the topic's full schema.
+    parsed_ts = parse_payload("value", EVENT_TIME_ONLY)["ts"]
+    event_ms = F.when(F.col("topic").isin(*TOPICS), parsed_ts)
     broker_ms = F.unix_millis(F.col("timestamp"))
     lag = F.try_subtract(broker_ms, event_ms)
     known = event_ms.isNotNull() & event_time(event_ms).isNotNull() & lag.isNotNull()

@@ -63,6 +63,8 @@ def test_dimension_pick_combines_before_shuffle(spark, sf001):
         activity.upgraded_users,
         activity.topic_payload_quality,
         activity.log_quality,
+        activity.ingest_lag,
+        activity.hourly_listening,
         activity.level_changes,
         activity.daily_active_users,
         activity.first_week_activity,
