@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
     parser.add_argument("--batch", action="store_true", help="silver as one batch refresh")
     parser.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
+    parser.add_argument("--state-partitions", type=int, help="state partitions of a stream's first start")
     parser.add_argument("--database", default="gold", help="catalog database of the SQL route's marts")
     return parser
 
@@ -89,7 +90,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.stage == "silver":
         if args.batch:
             return refresh_silver(read_bronze(spark, _bronze_paths(lake)), lake)
-        run_silver(spark, _bronze_paths(lake), lake, args.available_now)
+        run_silver(spark, _bronze_paths(lake), lake, args.available_now, args.state_partitions)
         return None
     if args.stage == "gold":
         return refresh_gold(spark, lake)

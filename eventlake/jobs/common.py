@@ -27,6 +27,15 @@ def bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return read_bronze(spark, log_paths(tables_dir))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for the jobs' streams: one per core the session has.
+
+    The number is fixed at a query's first start, so it is sized to the cluster
+    rather than left at the shuffle default.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def new_lake(spark: SparkSession, job: str) -> Lake:
     return run_lake(spark, job)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.jobs.common import log_paths, new_lake, table_path
+from eventlake.jobs.common import log_paths, new_lake, state_partitions, table_path
 from eventlake.lake import Lake
 from eventlake.operators import silver
 from eventlake.plans.report import stored_rows
@@ -54,7 +54,11 @@ def bronze_status_change_ingest(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_silver_table(stream: DataFrame, name: str, lake: Lake) -> DataFrame:
     """Append a streaming silver table to ``lake`` until its input is consumed; read it back."""
     query = append_stream(
-        stream, lake.silver(name), lake.checkpoint("silver", name), available_now=True
+        stream,
+        lake.silver(name),
+        lake.checkpoint("silver", name),
+        available_now=True,
+        state_partitions=state_partitions(stream.sparkSession),
     )
     await_all([query])
     return read_table(stream.sparkSession, lake.silver(name), SILVER[name])
@@ -114,5 +118,5 @@ def stream_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the seven silver queries until the logs are consumed; report each sink's rows."""
     lake = new_lake(spark, "silver_stream_refresh")
-    run_silver(spark, log_paths(tables_dir), lake, available_now=True)
+    run_silver(spark, log_paths(tables_dir), lake, available_now=True, state_partitions=state_partitions(spark))
     return stored_rows(spark, {name: lake.silver(name) for name in SILVER})

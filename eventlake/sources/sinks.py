@@ -12,12 +12,18 @@ def append_stream(
     checkpoint: str,
     name: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch of a stream to a Parquet folder.
 
     The checkpoint holds the consumed source offsets and any state; the file
     sink's commit log makes a restart resume without writing a row twice.
     With ``available_now`` the query consumes what is present and stops.
+
+    A stateful query keeps its state in as many partitions as
+    ``spark.sql.shuffle.partitions`` says at its first start; later starts reuse
+    that number from the checkpoint. ``state_partitions`` sets it for this query
+    alone: the query takes its own copy of the session settings when it starts.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -29,7 +35,15 @@ def append_stream(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

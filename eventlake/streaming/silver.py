@@ -40,7 +40,10 @@ def silver_streams(streams: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def start_silver(
-    tables: dict[str, DataFrame], lake: Lake, available_now: bool = False
+    tables: dict[str, DataFrame],
+    lake: Lake,
+    available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start one append-only Parquet sink per silver table, each with its own checkpoint."""
     return [
@@ -49,13 +52,18 @@ def start_silver(
             lake.silver(name),
             lake.checkpoint("silver", name),
             available_now=available_now,
+            state_partitions=state_partitions,
         )
         for name, df in tables.items()
     ]
 
 
 def run_silver(
-    spark: SparkSession, paths: dict[str, str], lake: Lake, available_now: bool = False
+    spark: SparkSession,
+    paths: dict[str, str],
+    lake: Lake,
+    available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Run the seven silver queries over the bronze logs at ``paths``.
 
@@ -63,7 +71,8 @@ def run_silver(
     stops the rest. With ``available_now`` each query consumes what is present
     and the call returns once all seven have committed it.
     """
-    queries = start_silver(silver_streams(bronze_streams(spark, paths)), lake, available_now)
+    tables = silver_streams(bronze_streams(spark, paths))
+    queries = start_silver(tables, lake, available_now, state_partitions)
     if available_now:
         await_all(queries)
     else:

@@ -36,7 +36,7 @@ def test_streaming_stages(spark, sf0001, scratch):
     feed = f"{sf0001}/topic_messages.parquet"
     for topic in ["auth_events", "listen_events", "page_view_events"]:
         assert run(spark, ["ingest", "--topic", topic, "--lake", scratch, "--archive", feed, "--available-now"]) is None
-    assert run(spark, ["silver", "--lake", scratch, "--available-now"]) is None
+    assert run(spark, ["silver", "--lake", scratch, "--available-now", "--state-partitions", "3"]) is None
     counts = _report(run(spark, ["gold", "--lake", scratch]))
     assert len(counts) == 8
 

@@ -182,3 +182,13 @@ def test_ingest_one_file_per_batch_equals_one_batch(spark, sf0001, scratch):
     await_all([start_ingest(read_topic_archive(spark, staged, "auth_events"), "auth_events", whole, available_now=True)])
     schema = TOPICS["auth_events"]
     assert _sink(spark, small.bronze("auth_events"), schema) == _sink(spark, whole.bronze("auth_events"), schema)
+
+
+def test_state_partitions_apply_to_one_query(spark, sf0001, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = silver.dim_user(read_stream(spark, f"{sf0001}/auth_events.parquet", SILVER_INPUTS["auth_events"]))
+    query = append_stream(stream, f"{scratch}/dim", f"{scratch}/ck", available_now=True, state_partitions=3)
+    await_all([query])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    # Each deduplication step keeps its state in three partitions.
+    assert {op["numStateStoreInstances"] for p in query.recentProgress for op in p["stateOperators"]} == {3}
