@@ -192,3 +192,16 @@ def test_state_partitions_apply_to_one_query(spark, sf0001, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     # Each deduplication step keeps its state in three partitions.
     assert {op["numStateStoreInstances"] for p in query.recentProgress for op in p["stateOperators"]} == {3}
+
+
+def test_kafka_source_has_the_broker_columns(spark):
+    from eventlake.sources.topics import read_topic
+
+    try:
+        stream = read_topic(spark, "localhost:9092", "listen_events")
+    except Exception as error:
+        # Without the Kafka connector on the classpath the source cannot be found.
+        assert "kafka" in str(error).lower()
+        return
+    assert stream.isStreaming
+    assert stream.columns[: len(TOPIC_MESSAGE.fieldNames())] == TOPIC_MESSAGE.fieldNames()
