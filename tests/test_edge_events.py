@@ -25,6 +25,7 @@ def _rows(schema, rows):
 
 @pytest.fixture(scope="module")
 def logs(spark):
+    # Made-up events for the test, each row exercising one rule.
     auth = [
         dict(ts=T, userId=1, sessionId=10, level="free", success=True, registration=T - D),
         dict(ts=T + 10 * D, userId=1, sessionId=11, level="paid", success=False, registration=T - D),
