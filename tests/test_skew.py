@@ -82,3 +82,25 @@ def test_hot_key_set_is_the_same_on_every_evaluation(spark):
     first = sorted(r.k for r in hot_keys(rows, ["k"], 100).collect())
     again = sorted(r.k for r in hot_keys(rows.repartition(7), ["k"], 100).collect())
     assert first == again == list(range(100))
+
+
+def test_salt_range_follows_each_keys_share(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up rows: key 1 holds ten times the rows of key 2; the rest are single.
+        rows = spark.range(12000).select(
+            F.when(F.col("id") < 10000, F.lit(1)).when(F.col("id") < 11000, F.lit(2)).otherwise(F.col("id")).alias("k"),
+            F.col("id"),
+        )
+        per_key = rows.select("k").distinct().withColumn("label", F.col("k") * 10)
+        joined = salted_join(rows, per_key, ["k"], buckets=8)
+        placed = joined.filter(F.col("k").isin(1, 2)).select("k", F.spark_partition_id().alias("task")).distinct()
+        tasks = {r.k: r["count"] for r in placed.groupBy("k").count().collect()}
+        assert joined.count() == 12000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert tasks[1] > tasks[2] == 1
