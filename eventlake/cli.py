@@ -9,6 +9,8 @@
     register        name the auth, listen and page-view bronze logs as catalog tables
     serve           serve the stored daily counts mart under its declared types
     quality         per-topic payload validation of a topic source
+    lag             per-topic lateness of messages behind their event time
+    log-quality     per-log validation of the lake's bronze logs
 
 Every stage takes ``--lake ROOT``; topics come from Kafka (``--servers``) or from an
 archive of broker messages in Parquet (``--archive``). Stages that report print one
@@ -23,13 +25,14 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.lake import Lake
-from eventlake.operators.quality import topic_payload_quality
+from eventlake.operators.quality import ingest_lag, log_quality, topic_payload_quality
 from eventlake.plans.catalog import SOURCE_LOGS, register_bronze_sources, serve_daily_user_listen_counts
 from eventlake.plans.dashboards import refresh_dashboards
 from eventlake.plans.full_refresh import full_refresh
 from eventlake.plans.refresh import read_bronze, refresh_gold, refresh_silver
 from eventlake.plans.sql_models import refresh_sql_models
 from eventlake.schemas import TOPICS
+from eventlake.sources.tables import read_table
 from eventlake.sources.topics import read_topic, read_topic_archive
 from eventlake.streaming.ingest import start_ingest
 from eventlake.streaming.runner import await_all, use_rocksdb_state
@@ -57,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("stage", choices=[
         "ingest", "silver", "gold", "dashboards", "sql-models", "full-refresh", "register", "serve", "quality",
+        "lag", "log-quality",
     ])
     parser.add_argument("--lake", required=True, help="lake root, any Hadoop-compatible URI")
     parser.add_argument("--topic", choices=sorted(TOPICS), help="topic to ingest")
@@ -104,6 +108,8 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         return register_bronze_sources(spark, _bronze_paths(lake))
     if args.stage == "serve":
         return serve_daily_user_listen_counts(spark, lake.gold("daily_user_listen_counts"))
+    if args.stage == "log-quality":
+        return log_quality({name: read_table(spark, lake.bronze(name), schema) for name, schema in TOPICS.items()})
     if args.archive:
         messages = read_topic_archive(spark, args.archive, streaming=False)
     else:
@@ -115,6 +121,8 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             .option("subscribePattern", "|".join(TOPICS))
             .load()
         )
+    if args.stage == "lag":
+        return ingest_lag(messages)
     return topic_payload_quality(messages)
 
 

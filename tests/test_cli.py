@@ -28,6 +28,10 @@ def test_stages_over_one_lake(spark, sf0001, scratch):
     registered = _report(run(spark, ["register", "--lake", scratch]))
     assert registered == {k: full[k] for k in ["auth_events", "listen_events", "page_view_events"]}
     assert run(spark, ["serve", "--lake", scratch]).count() == full["daily_user_listen_counts"]
+    lag = run(spark, ["lag", "--lake", scratch, "--archive", feed]).groupBy("topic").sum("messages").collect()
+    assert {r.topic: r["sum(messages)"] for r in lag} == {t: full[t] for t in {r.topic for r in lag}}
+    logs = {r.log: r.rows for r in run(spark, ["log-quality", "--lake", scratch]).collect()}
+    assert logs == {t: full[t] for t in logs} and len(logs) == 4
     quality = {r.topic: r.messages for r in run(spark, ["quality", "--lake", scratch, "--archive", feed]).collect()}
     assert {t: quality[t] for t in quality} == {t: full[t] for t in quality}
 
