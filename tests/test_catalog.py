@@ -58,3 +58,14 @@ def test_sql_route_reports_fifteen_models(spark, sf0001, scratch):
     assert len(report) == 15
     assert report["new_user_week1_behavior"] == 0
     assert spark.table("gold_sql.conversion_rates").count() == report["conversion_rates"]
+
+
+def test_registration_replaces_an_earlier_registration_and_a_view(spark, sf0001, sf001):
+    from eventlake.sources.tables import register_tables
+
+    spark.range(1).createOrReplaceTempView("listen_events")
+    register_tables(spark, {"listen_events": f"{sf0001}/listen_events.parquet"})
+    assert spark.table("listen_events").count() == spark.read.parquet(f"{sf0001}/listen_events.parquet").count()
+    register_tables(spark, {"listen_events": f"{sf001}/listen_events.parquet"})
+    assert spark.table("listen_events").count() == spark.read.parquet(f"{sf001}/listen_events.parquet").count()
+    assert spark.read.parquet(f"{sf0001}/listen_events.parquet").count() > 0
