@@ -55,14 +55,14 @@ def register_tables(
     names = []
     for name, path in paths.items():
         qualified = f"{database}.{name}" if database else name
-        if spark.catalog.tableExists(qualified):
-            kind = spark.catalog.getTable(qualified).tableType
-            if kind == "TEMPORARY":
+        # A temporary view of the name would shadow the table; it holds no data.
+        if not database and spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType == "TEMPORARY":
                 spark.catalog.dropTempView(name)
-            elif kind != "EXTERNAL":
+        if spark.catalog.tableExists(qualified):
+            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} exists and is not an external table")
-            else:
-                spark.sql(f"DROP TABLE {qualified}")
+            spark.sql(f"DROP TABLE {qualified}")
         spark.catalog.createTable(qualified, path=path, source="parquet")
         names.append(qualified)
     return names
