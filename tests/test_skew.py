@@ -104,3 +104,25 @@ def test_salt_range_follows_each_keys_share(spark):
         for k, v in previous.items():
             spark.conf.set(k, v)
     assert tasks[1] > tasks[2] == 1
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Made-up keys: a few heavy keys, some light ones and NULLs.
+KEY_LISTS = st.lists(
+    st.one_of(st.sampled_from([1, 2, 3]), st.integers(min_value=4, max_value=60), st.none()), min_size=1, max_size=400
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(KEY_LISTS, st.lists(st.one_of(st.integers(min_value=1, max_value=70), st.none()), max_size=40), st.integers(2, 9))
+def test_salted_join_equals_plain_join(spark, row_keys, table_keys, buckets):
+    from collections import Counter
+
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(row_keys)], "k int, id int")
+    per_key = spark.createDataFrame([(k, k) for k in set(table_keys)], "k int, label int")
+    for how in ["inner", "left_semi"]:
+        salted = Counter(tuple(r) for r in salted_join(rows, per_key, ["k"], how, buckets=buckets).collect())
+        plain = Counter(tuple(r) for r in rows.join(per_key, ["k"], how).collect())
+        assert salted == plain, how
