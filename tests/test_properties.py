@@ -133,3 +133,47 @@ def test_decode_matches_brute_force_on_generated_payloads(spark, payloads):
     got = Counter(_norm(tuple(r)) for r in decode(raw, "listen_events").collect())
     want = Counter(_norm(brute_force_decode(p, LISTEN_EVENTS)) for p in payloads)
     assert got == want
+
+
+# Made-up rows: small value ranges so keys, times and tie-breaking columns collide.
+PICK_ROWS = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.one_of(st.none(), st.integers(0, 4)),
+        st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é", "é"])),
+        st.one_of(st.none(), st.floats(-2, 2, allow_nan=False).map(lambda x: round(x, 1))),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+def _pick_by_rule(rows):
+    """Per key: lowest ts (NULL last), then the other columns ascending, NULL first."""
+    def rank(row):
+        _, ts, text, number = row
+        return (
+            ts is None,
+            ts if ts is not None else 0,
+            text is not None,
+            text.encode("utf-8") if text is not None else b"",
+            number is not None,
+            number if number is not None else 0.0,
+        )
+
+    best = {}
+    for row in rows:
+        key = row[0]
+        if key not in best or rank(row) < rank(best[key]):
+            best[key] = row
+    return sorted(((k, r[2], r[3]) for k, r in best.items()), key=repr)
+
+
+@settings(max_examples=8, deadline=None)
+@given(PICK_ROWS)
+def test_first_row_per_key_follows_the_rule(spark, rows):
+    from eventlake.operators.dedup import first_per_key
+
+    df = spark.createDataFrame(rows, "k int, ts bigint, text string, number double").repartition(3)
+    got = sorted((tuple(r) for r in first_per_key(df, ["k"], ["k", "text", "number"]).collect()), key=repr)
+    assert got == _pick_by_rule(rows)
