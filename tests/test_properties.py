@@ -177,3 +177,36 @@ def test_first_row_per_key_follows_the_rule(spark, rows):
     df = spark.createDataFrame(rows, "k int, ts bigint, text string, number double").repartition(3)
     got = sorted((tuple(r) for r in first_per_key(df, ["k"], ["k", "text", "number"]).collect()), key=repr)
     assert got == _pick_by_rule(rows)
+
+
+# Made-up plays and time rows packed into a few seconds, so seconds hold many milliseconds.
+PLAYS = st.lists(
+    st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.integers(0, 5999))),
+    min_size=1,
+    max_size=60,
+)
+EXTRA_TIMES = st.lists(st.one_of(st.none(), st.integers(0, 5999)), max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(PLAYS, EXTRA_TIMES)
+def test_weighted_time_join_equals_the_pair_join(spark, plays, extra_times):
+    base = 1735516800000 - 2000  # two seconds before a day boundary
+    listen_rows = [
+        {"userId": u, "sessionId": s, "ts": None if t is None else base + t} for u, s, t in plays
+    ]
+    listen = spark.createDataFrame(
+        [tuple(r.get(n) for n in LISTEN_EVENTS.fieldNames()) for r in listen_rows], LISTEN_EVENTS
+    )
+    facts = silver.fact_listen_events(listen)
+    times = facts.select("ts").unionByName(
+        spark.createDataFrame([(None if t is None else base + t,) for t in extra_times], "ts bigint")
+    )
+    time_rows = silver.dim_time(times.withColumn("userId", F.lit(1)), listen.limit(0), listen.limit(0))
+    weighted = gold.daily_user_listen_counts(facts, time_rows)
+    pairs = (
+        facts.join(time_rows.drop("ts"), "ts_ts")
+        .groupBy("userId", "year", "month", "day")
+        .agg(F.count("sessionId").alias("listen_count"))
+    )
+    assert normalize([tuple(r) for r in weighted.collect()]) == normalize([tuple(r) for r in pairs.collect()])
