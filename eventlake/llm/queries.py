@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import packing, quality, token_files
+from eventlake.llm import decontamination, extraction, language, lines, packing, quality, simhash, spans, token_counts, token_files
 from eventlake.llm.encoding import tokenizer_path
 from eventlake.llm.storage import new_folder
 
@@ -26,3 +26,39 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the learned verdict on every document."""
     return quality.judged(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from the documents that are not held out."""
+    return language.identified(_table(spark, tables_dir, "documents"))
+
+
+def deduplicated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the sentences of passages that occur earlier."""
+    return spans.without_repeated_spans(_table(spark, tables_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without later copies of repeated lines."""
+    return lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near-duplicates."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+    return found.select("doc_id", simhash.as_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token count and whether it exceeds 2048 tokens."""
+    return token_counts.document_token_counts(_table(spark, tables_dir, "documents"), tokenizer_path(), limit=2048)
