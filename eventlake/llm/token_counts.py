@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ class PrefixCounter:
         self.letters = dict(enumerate(byte_letters()))
         self.fitting: dict[tuple[str, str], bool] = {}
         self.by_piece: dict[str, list[int]] = {}
+        # Of the latest piece's prefixes: the last token within the word, and the counts if the word goes on or ends.
+        self.symbols, self.last, self.inner, self.ended = "", [""], [0], [0]
         self.by_word: dict[str, bytes] = {}
 
     def _merged(self, symbols: list[str]) -> list[str]:
@@ -73,14 +76,21 @@ class PrefixCounter:
         if (known := self.by_piece.get(piece)) is not None:
             return known
         symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        last, inner, ended = [""], [0], [0]  # by prefix: the last token within the word, and both counts
-        for end in range(1, len(symbols) + 1):
+        shared = 0  # what this piece has in common with the one before is known
+        for x, y in zip(symbols, self.symbols):
+            if x != y:
+                break
+            shared += 1
+        last, inner, ended = self.last, self.inner, self.ended
+        del last[shared + 1 :], inner[shared + 1 :], ended[shared + 1 :]
+        self.symbols, vocabulary, suffix, fits = symbols, self.vocabulary, self.end, self._fits
+        for end in range(shared + 1, len(symbols) + 1):
             go_on = stop = None
             for start in range(max(0, end - self.longest), end):
                 token = symbols[start:end]
-                if go_on is None and token in self.vocabulary and self._fits(last[start], token):
+                if go_on is None and token in vocabulary and fits(last[start], token):
                     go_on = token, inner[start] + 1
-                if stop is None and token + self.end in self.vocabulary and self._fits(last[start], token + self.end):
+                if stop is None and (token := token + suffix) in vocabulary and fits(last[start], token):
                     stop = inner[start] + 1
                 if go_on and stop:
                     break
@@ -107,7 +117,7 @@ class PrefixCounter:
             for piece in self.pieces.findall(lowered):
                 counts += [before + n for n in self._piece(piece)]
                 before = counts[-1]
-        return np.diff(counts, prepend=0).astype(np.int8).tobytes()
+        return array("b", map(int.__sub__, counts, [0, *counts])).tobytes()
 
     def _plain(self, word: str) -> bool:
         return "Σ" not in word and unicodedata.is_normalized("NFC", word) and not any(unicodedata.combining(c) for c in word)
@@ -119,9 +129,9 @@ class PrefixCounter:
         for memory in (self.by_word, self.by_piece, self.fitting):
             if len(memory) > KNOWN:
                 memory.clear()
-        for word in distinct:
-            if word not in self.by_word:
-                self.by_word[word] = self.changes(word) if word else b""
+        # In order, words with a common beginning follow each other.
+        for word in sorted((w for w in distinct if w not in self.by_word), key=str.lower):
+            self.by_word[word] = self.changes(word) if word else b""
         changes = pa.array([self.by_word[w] for w in distinct], pa.binary()).take(words.indices)
         data = np.frombuffer(changes.buffers()[2] or b"", np.int8)
         start, end = np.frombuffer(texts.buffers()[1], np.int32)[[texts.offset, texts.offset + len(texts)]]
