@@ -25,7 +25,7 @@ LENGTHS = (1, 2, 3, 4, 6, 8, 12)
 #: Benchmark items that one pass over the documents looks for.
 ITEMS = 20_000
 #: Words compared in one go, and distinct words that a Python worker remembers.
-WORDS, KNOWN = 8_000, 400_000
+WORDS, KNOWN = 8_000, 200_000
 #: Letters A-Z are lowered and these marks dropped, so that punctuation does not hide a copy.
 LOWERED = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 MARKS = b".,;:!?\"'()[]"
@@ -66,17 +66,10 @@ def shingles(words: list[bytes]) -> np.ndarray:
 def window_fingerprints(hashes: np.ndarray, lengths) -> dict[int, np.ndarray]:
     """The SimHash of every window of each length: the majority of each bit over its shingles."""
     sums = {1: np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)}
-
-    def votes(n: int) -> np.ndarray:
-        if n not in sums:  # a window is two shorter ones, side by side
-            left = 1 << (n.bit_length() - 1)
-            left = left if left < n else n // 2
-            a, b = votes(left), votes(n - left)
-            count = max(0, len(hashes) - n + 1)
-            sums[n] = a[:count] + b[left : left + count]
-        return sums[n]
-
-    return {n: np.packbits(votes(n) > n // 2, axis=1).reshape(-1).view(np.uint64) for n in lengths}
+    for shorter, n in zip(LENGTHS, LENGTHS[1:]):  # a window is two shorter ones, side by side
+        count = max(0, len(hashes) - n + 1)
+        sums[n] = sums[shorter][:count] + sums[n - shorter][shorter : shorter + count]
+    return {n: np.packbits(sums[n] > n // 2, axis=1).reshape(-1).view(np.uint64) for n in lengths}
 
 
 def window_length(item_shingles: int) -> int:
@@ -136,20 +129,20 @@ class Index:
 
     def matches(self, texts: list[bytes], least: float):
         """(text, item, similarity, first word) of the best place of each item found in each text."""
-        split = [words_of(t) for t in texts]
         group: list[int] = []
+        parts: list[np.ndarray] = []
         size = 0
-        for i, words in enumerate(split):
+        for i, text in enumerate(texts):
             group.append(i)
-            size += len(words)
-            if size < WORDS and i < len(split) - 1:
+            parts.append(shingles(words_of(text)))
+            size += len(parts[-1])
+            if size < WORDS and i < len(texts) - 1:
                 continue
-            parts = [shingles(split[j]) for j in group]
             starts = np.cumsum([0] + [len(p) for p in parts])
             best: dict[tuple[int, int], tuple[float, int]] = {}
             joined = np.concatenate(parts)
-            for at in range(0, len(joined), 16 * WORDS):  # very long texts in overlapping parts
-                for item, start in self.candidates(joined[at : at + 16 * WORDS + max(LENGTHS)]):
+            for at in range(0, len(joined), 2 * WORDS):  # very long texts in overlapping parts
+                for item, start in self.candidates(joined[at : at + 2 * WORDS + max(LENGTHS)]):
                     middle = at + start + len(self.hashes[item]) // 2
                     owner = int(np.clip(np.searchsorted(starts, middle, "right") - 1, 0, len(group) - 1))
                     for j in {max(0, owner - 1), owner, min(len(group) - 1, owner + 1)}:
@@ -157,7 +150,7 @@ class Index:
                         if own + len(self.hashes[item]) > 0 and own < len(parts[j]) and (s := self.similarity(item, parts[j], own)) >= least:
                             best[group[j], item] = max(best.get((group[j], item), (0.0, 0)), (s, -max(0, own)))
             yield from ((i, item, s, -start) for (i, item), (s, start) in sorted(best.items()))
-            group, size = [], 0
+            group, parts, size = [], [], 0
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
