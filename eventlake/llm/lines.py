@@ -2,9 +2,9 @@
 
 A text is a sequence of line ids. As in the construction of a suffix array by prefix
 doubling, the name of the 2k lines from a place is made of the names of the k lines there
-and the k lines after them. Suffixes that share a name have that many lines as a common
-prefix: they are one interval of the suffix array, and its first member in document order
-is the copy that stays. Only the names travel, never the lines.
+and the k lines after them; lengths in between join two such names. Suffixes that share a
+name have that many lines as a common prefix: they are one interval of the suffix array, and
+its first member in document order is the copy that stays. Only the names travel, never the lines.
 
 Deletion needs no longer names than ``min_words`` lines: any line has a word, so a run of
 that many lines always qualifies, and it covers every longer run that starts there.
@@ -12,8 +12,6 @@ that many lines always qualifies, and it covers every longer run that starts the
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventlake.llm.storage import stored
@@ -27,11 +25,11 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.coalesce(text_column, F.lit("")).alias("text"))
 
 
-def _doubled(level: Column, lines: int) -> Column:
-    """The windows of twice ``lines`` lines, each from two neighbours of ``lines``."""
+def _joined(left: Column, right: Column, lines: int) -> Column:
+    """The windows made of one in ``left``, which has ``lines`` lines, and the one in ``right`` that follows it."""
 
     def joined(x: Column, i: Column) -> Column:
-        y = F.get(level, i + lines)
+        y = F.get(right, i + lines)
         return F.struct(
             F.xxhash64(x["name"], y["name"]).alias("name"),
             (x["words"] + y["words"]).alias("words"),
@@ -41,11 +39,11 @@ def _doubled(level: Column, lines: int) -> Column:
             (x["short"] | y["short"]).alias("short"),
         )
 
-    return F.transform(F.slice(level, 1, F.greatest(F.size(level) - lines, F.lit(0))), joined)
+    return F.transform(F.slice(left, 1, F.greatest(F.size(right) - lines, F.lit(0))), joined)
 
 
 def line_windows(keyed: DataFrame, min_words: int) -> DataFrame:
-    """Runs of 1, 2, 4, ... lines that hold ``min_words`` words: their names, places and last lines.
+    """Runs of up to ``min_words`` lines that hold ``min_words`` words: their names, places and last lines.
 
     Lines without a word are passed over. A run of lines that all qualify alone is left out,
     for each of them is looked at by itself.
@@ -58,11 +56,11 @@ def line_windows(keyed: DataFrame, min_words: int) -> DataFrame:
         "lines",
         lambda x: F.struct(F.xxhash64(x["line"]).alias("name"), counted(x["line"]).alias("words"), F.length(x["line"]).alias("size"), x["at"].alias("first"), x["at"].alias("last"), (counted(x["line"]) < min_words).alias("short")),
     )
-    rows = stored(rows.select(*KEY, level.alias("level0")), "line-names")
-    levels = 1 + math.ceil(math.log2(max(1, min_words)))
-    for k in range(1, levels):
-        rows = rows.withColumn(f"level{k}", _doubled(F.col(f"level{k - 1}"), 1 << (k - 1)))
-    every = F.concat(F.col("level0"), *(F.filter(f"level{k}", lambda x: x["short"]) for k in range(1, levels)))
+    rows = stored(rows.select(*KEY, level.alias("lines1")), "line-names")
+    for n in range(2, min_words + 1):
+        half = 1 << ((n - 1).bit_length() - 1)  # the longest doubled name that is shorter
+        rows = rows.withColumn(f"lines{n}", _joined(F.col(f"lines{half}"), F.col(f"lines{n - half}"), half))
+    every = F.concat(F.col("lines1"), *(F.filter(f"lines{n}", lambda x: x["short"]) for n in range(2, min_words + 1)))
     wanted = F.filter(every, lambda x: x["words"] >= min_words)
     return rows.select(*KEY, F.explode(wanted).alias("w")).select(*KEY, "w.name", "w.size", "w.first", "w.last")
 
