@@ -79,7 +79,8 @@ def fit(histograms: np.ndarray, labels: np.ndarray, languages: list[str], *, dim
     ``threshold`` is the lowest score from which at most ``error`` of the held-out rows are wrong.
     """
     rng = np.random.default_rng(7)
-    x = (histograms / np.maximum(1, histograms.sum(axis=1, keepdims=True))).astype(np.float32)
+    x = histograms.astype(np.float32)
+    x /= np.maximum(1, x.sum(axis=1, keepdims=True))
     held = rng.permutation(len(x)) % 10 == 0
     if held.all() or not held.any():
         held[:] = False
