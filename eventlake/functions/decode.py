@@ -1,8 +1,9 @@
 """Decoding of raw topic payloads.
 
 A payload is read as UTF-8 text and parsed as one JSON object against a fixed
-schema. Spark's permissive JSON reader gives the semantics the bronze logs need:
-field names match case-sensitively, unknown fields are dropped, a missing or
+schema. It is read as the only element of an array, so that text after the object
+makes it malformed, and without the reader's leniency for single quotes and NaN.
+Spark's permissive JSON reader gives the rest of what the bronze logs need: field names match case-sensitively, unknown fields are dropped, a missing or
 mistyped field becomes NULL on its own, a number or boolean read into a text
 field keeps its JSON text, and a payload that is NULL, empty, malformed or not
 an object yields a row of NULLs. Every message therefore gives exactly one row.
@@ -14,7 +15,9 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -25,7 +28,8 @@ def payload_text(value: Column | str = "value") -> Column:
 
 def parse_payload(value: Column | str, schema: StructType) -> Column:
     """Parse a binary or text payload into a struct of ``schema``."""
-    return F.from_json(payload_text(value), schema)
+    found = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit("]")), ArrayType(schema), STRICT)
+    return F.when(F.size(found) == 1, found[0])
 
 
 def all_fields_null(parsed: Column, schema: StructType) -> Column:

@@ -1,7 +1,7 @@
 """Bronze ingest over the real feed, checked against a brute-force Python decoder.
 
 The decoder restates the decoding rules row by row: the payload is read as
-UTF-8 (malformed bytes replaced), the first JSON value must be an object, field
+UTF-8 (malformed bytes replaced), the whole text must be one JSON object, field
 names match exactly, and each field keeps its value only if the JSON type fits.
 """
 
@@ -19,17 +19,6 @@ from eventlake.jobs import streams
 from eventlake.schemas import TOPICS
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
-SPECIAL_DOUBLES = {
-    "NaN": math.nan,
-    "+NaN": math.nan,
-    "-NaN": math.nan,
-    "Infinity": math.inf,
-    "+Infinity": math.inf,
-    "Inf": math.inf,
-    "+Inf": math.inf,
-    "-Infinity": -math.inf,
-    "-Inf": -math.inf,
-}
 
 
 def _field(value, kind):
@@ -42,8 +31,6 @@ def _field(value, kind):
     if isinstance(kind, DoubleType):
         if isinstance(value, (int, float)) and not isinstance(value, bool):
             return float(value)
-        if isinstance(value, str):
-            return SPECIAL_DOUBLES.get(value)
         return None
     if isinstance(kind, BooleanType):
         return value if isinstance(value, bool) else None
@@ -58,13 +45,17 @@ def _field(value, kind):
     raise TypeError(kind)
 
 
+def _not_json(constant: str):
+    raise ValueError(constant)
+
+
 def brute_force_decode(payload: bytes | None, schema) -> tuple:
     empty = tuple(None for _ in schema.fields)
     if payload is None:
         return empty
-    text = payload.decode("utf-8", errors="replace").lstrip()
+    text = payload.decode("utf-8", errors="replace")
     try:
-        obj, _ = json.JSONDecoder().raw_decode(text)
+        obj = json.loads(text, parse_constant=_not_json)
     except ValueError:
         return empty
     if not isinstance(obj, dict):

@@ -84,3 +84,11 @@ def test_decode_is_a_projection_without_shuffle(spark):
 def test_fractions_in_text_fields_take_the_readers_rendering(spark):
     got = _parse(spark, ['{"b":1.50}', '{"b":10000000.0}', '{"b":-0}'])
     assert got == [(None, "1.5"), (None, "1.0E7"), (None, "0")]
+
+
+def test_text_that_is_not_json_gives_all_null(spark):
+    # Made-up payloads that a lenient reader accepts.
+    schema = struct("d DOUBLE, n BIGINT")
+    assert _parse(spark, ['{"d":"NaN","n":1}', '{"d":"Infinity","n":1}'], schema) == [(None, 1), (None, 1)]
+    lenient = ['{"d":NaN,"n":1}', "{'n':1}", '{"n":1} trailing', '{"n":1}{"n":2}', '{"n":1},{"n":2}']
+    assert all(r is None or r == (None, None) for r in _parse(spark, lenient, schema))
