@@ -39,13 +39,12 @@ STREAM_SPREAD = 8
 def dedup_stream(
     stream: DataFrame,
     keys: Sequence[str],
-    event_time: str | None = None,
-    horizon: str | None = None,
+    columns: Sequence[str] | None = None,
     spread: int = STREAM_SPREAD,
 ) -> DataFrame:
     """Emit the first row seen for each key, across micro-batches and restarts.
 
-    By default there is no watermark: state keeps every key, and a late row for a
+    There is no watermark: state keeps every key, and a late row for a
     new key is still emitted. A streaming deduplication shuffles every row to the
     task that owns its key, so a key with a large share of the rows would load one
     task in every batch. The rows are therefore first deduplicated on the key plus
@@ -53,18 +52,14 @@ def dedup_stream(
     hot key's rows are spread over ``spread`` tasks, and at most ``spread`` rows
     per key ever reach the second step. ``spread=1`` keeps a single step.
 
-    Passing ``event_time`` and ``horizon`` (such as ``"6 hours"``) bounds the state
-    instead: a key is remembered for ``horizon`` of event time, and rows older than
-    the watermark are dropped. That trades completeness for bounded state, so it is
-    opt-in.
+    Only ``columns`` are kept (all by default). The salt is taken before the others go, so
+    pass a stream that still has columns which differ among a key's rows.
     """
-    keys = list(keys)
-    if event_time is not None and horizon is not None:
-        return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
+    keys, columns = list(keys), list(columns or stream.columns)
     if spread <= 1:
-        return stream.dropDuplicates(keys)
+        return stream.select(*columns).dropDuplicates(keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(spread))
-    salted = stream.withColumn("__spread", salt)
+    salted = stream.select(*columns, salt.alias("__spread"))
     return salted.dropDuplicates(keys + ["__spread"]).dropDuplicates(keys).drop("__spread")
 
 

@@ -55,7 +55,9 @@ def fact_page_view_events(page: DataFrame) -> DataFrame:
 def _dimension(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     rows = identified(log)
     if rows.isStreaming:
-        return dedup_stream(rows.select(*columns), keys)
+        # The event's own columns spread a hot key, whose attributes hardly vary.
+        event = ["ts", "sessionId", "itemInSession"]
+        return dedup_stream(rows.select(*dict.fromkeys([*columns, *event])), keys, columns)
     return first_per_key(rows, keys, columns)
 
 
@@ -87,20 +89,15 @@ def _event_times(*logs: DataFrame) -> DataFrame:
     return union
 
 
-def dim_time(
-    auth: DataFrame, listen: DataFrame, page: DataFrame, state_horizon: str | None = None
-) -> DataFrame:
+def dim_time(auth: DataFrame, listen: DataFrame, page: DataFrame) -> DataFrame:
     """One row per distinct event millisecond in the three facts, with calendar parts.
 
     The three inputs share one deduplication: a ``ts`` seen in any of them is
-    emitted once. As a stream, ``state_horizon`` optionally bounds the state to
-    that much event time, dropping rows behind the watermark (see ``dedup_stream``).
+    emitted once. A stream deduplicates in one step, as the key is the whole row.
     """
     seen = _event_times(identified(auth), identified(listen), identified(page))
     if seen.isStreaming:
-        if state_horizon is None:
-            return _time_rows(with_event_time(dedup_stream(seen, ["ts"])))
-        return _time_rows(dedup_stream(with_event_time(seen), ["ts"], "ts_ts", state_horizon))
+        return _time_rows(with_event_time(dedup_stream(seen, ["ts"], spread=1)))
     return _time_rows(with_event_time(seen.distinct()))
 
 

@@ -140,10 +140,10 @@ def test_layer_stops_when_one_query_ends(spark, sf0001, scratch):
     assert not any(q.isActive for q in bounded + continuous)
 
 
-def test_bounded_time_state_keeps_each_millisecond_once(spark, sf0001, scratch):
+def test_streamed_time_keeps_each_millisecond_once(spark, sf0001, scratch):
     paths = {n: f"{sf0001}/{n}.parquet" for n in ["auth_events", "listen_events", "page_view_events"]}
     streams = {n: read_stream(spark, p, SILVER_INPUTS[n]) for n, p in paths.items()}
-    stream = silver.dim_time(streams["auth_events"], streams["listen_events"], streams["page_view_events"], "3650 days")
+    stream = silver.dim_time(streams["auth_events"], streams["listen_events"], streams["page_view_events"])
     _run(stream, f"{scratch}/dim", f"{scratch}/ck")
     got = spark.read.schema(SILVER["dim_time"]).parquet(f"{scratch}/dim")
     assert got.count() == got.select("ts").distinct().count()
@@ -155,19 +155,20 @@ def test_bounded_time_state_keeps_each_millisecond_once(spark, sf0001, scratch):
 def test_hot_key_is_deduplicated_in_two_steps(spark, scratch):
     rows = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("key"),
-        F.col("id").cast("string").alias("value"),
+        F.lit("same").alias("value"),
         F.col("id").alias("ts"),
     )
     rows.write.parquet(f"{scratch}/in")
-    query = append_stream(
-        dedup_stream(read_stream(spark, f"{scratch}/in", KV), ["key"]), f"{scratch}/out", f"{scratch}/ck", available_now=True
-    )
+    stream = dedup_stream(read_stream(spark, f"{scratch}/in", KV), ["key"], ["key", "value"])
+    query = append_stream(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True)
     await_all([query])
     operators = [op["operatorName"] for p in query.recentProgress for op in p["stateOperators"]]
     assert operators.count("dedupe") == 2
+    # 2000 keys, of which the hot one is held once per salt value in the first step.
+    assert {op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]} == {2000, 2007}
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == got.select("key").distinct().count() == rows.select("key").distinct().count()
-    assert got.exceptAll(rows).count() == 0
+    assert got.exceptAll(rows.select("key", "value")).count() == 0
 
 
 def test_ingest_one_file_per_batch_equals_one_batch(spark, sf0001, scratch):
