@@ -56,10 +56,22 @@ def read_bronze(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
     }
 
 
+def _refuse_streamed(spark: SparkSession, paths: list[str]) -> None:
+    """A stream's commit log would be lost with the old files, and its next run would leave a table nobody can read."""
+    for path in paths:
+        log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+        if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+            raise ValueError(f"{path} is written by a stream; rebuild it in batch under another lake root")
+
+
 def refresh_silver(
     bronze: dict[str, DataFrame], lake: Lake, parallelism: int = DEFAULT_PARALLELISM
 ) -> DataFrame:
-    """Write the seven silver tables into ``lake``; report the rows stored."""
+    """Write the seven silver tables into ``lake``; report the rows stored.
+
+    Nothing is written if a stream keeps any of them.
+    """
+    _refuse_streamed(bronze["auth_events"].sparkSession, [lake.silver(n) for n in SILVER_ORDER])
     tables = silver_tables(
         bronze["auth_events"], bronze["listen_events"], bronze["page_view_events"]
     )

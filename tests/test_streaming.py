@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlake.lake import Lake
 from eventlake.operators import silver
 from eventlake.operators.dedup import dedup_stream
-from eventlake.plans.refresh import read_bronze
+from eventlake.plans.refresh import read_bronze, refresh_silver
 from eventlake.schemas import LISTEN_EVENTS, SILVER, TOPIC_MESSAGE, TOPICS, struct
 from eventlake.sources.sinks import append_stream
 from eventlake.sources.tables import read_stream, read_table
@@ -98,9 +99,11 @@ def test_late_rows_in_stream_dimension(spark, scratch):
 def test_silver_streams_equal_batch(spark, sf0001, scratch):
     paths = {n: f"{sf0001}/{n}.parquet" for n in ["auth_events", "listen_events", "page_view_events"]}
     lake = Lake(scratch)
+    bronze = read_bronze(spark, paths)
     run_silver(spark, paths, lake, available_now=True)
+    with pytest.raises(ValueError, match="written by a stream"):
+        refresh_silver(bronze, lake)
     run_silver(spark, paths, lake, available_now=True)
-    bronze = read_bronze(spark, paths)
     batch = silver.silver_tables(bronze["auth_events"], bronze["listen_events"], bronze["page_view_events"])
     for name in ["fact_auth_events", "fact_listen_events", "fact_page_view_events", "dim_time"]:
         assert _sink(spark, lake.silver(name), SILVER[name]) == normalize([tuple(r) for r in batch[name].collect()]), name
