@@ -29,7 +29,8 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_payload(value: Column | str, schema: StructType) -> Column:
     """Parse a binary or text payload into a struct of ``schema``."""
     found = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit("]")), ArrayType(schema), STRICT)
-    return F.when(F.size(found) == 1, found[0])
+    # The lambda names the result, so that the payload is parsed once and not once per use.
+    return F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
 
 
 def all_fields_null(parsed: Column, schema: StructType) -> Column:

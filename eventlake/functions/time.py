@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
-# Whole seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the range of a Spark timestamp.
-MIN_SECOND = -62135596800
-MAX_SECOND = 253402300799
+# The whole seconds a Spark timestamp can hold: it counts microseconds in 64 bits.
+MIN_SECOND = -9223372036854
+MAX_SECOND = 9223372036854
 
 
 def _col(c: Column | str) -> Column:

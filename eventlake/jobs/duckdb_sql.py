@@ -274,6 +274,81 @@ HOURLY_LISTENING = f"""
            CAST(count(DISTINCT userId) AS BIGINT) AS listeners
     FROM ({_FACT_LISTEN}) GROUP BY 1"""
 
+# Times sent in seconds brought to milliseconds, and levels read whatever their case and spaces.
+_MS = "CASE WHEN ts BETWEEN 0 AND 99999999999 THEN ts * 1000 ELSE ts END"
+_LEVEL = "CASE WHEN lower(trim(level, ' ')) IN ('free', 'paid') THEN lower(trim(level, ' ')) END"
+_FOUR_LOGS = ["auth_events", "listen_events", "page_view_events", "status_change_events"]
+_EVENT_DATE = "CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INT) AS DATE)"
+
+BOT_ACCOUNTS = """
+    WITH songs AS (
+        SELECT userId, song, artist, count(*) AS n FROM listen_events WHERE userId IS NOT NULL GROUP BY ALL
+    ), p AS (
+        SELECT userId, sum(n) AS plays,
+               coalesce(max(n) FILTER (song IS NOT NULL AND artist IS NOT NULL), 0) / sum(n) AS rate
+        FROM songs GROUP BY userId
+    ), v AS (
+        SELECT userId, count(*) AS views FROM page_view_events WHERE userId IS NOT NULL GROUP BY userId
+    ), flags AS (
+        SELECT userId, CAST(coalesce(plays, 0) AS BIGINT) AS plays, coalesce(views, 0) AS page_views, rate AS repeat_rate,
+               coalesce(plays > 500 * (SELECT median(plays) FROM p), false) AS many_plays,
+               coalesce(views > 500 * (SELECT median(views) FROM v), false) AS many_page_views,
+               coalesce(plays >= (SELECT median(plays) FROM p) AND rate > 5 * (SELECT median(rate) FROM p), false) AS repeats_song
+        FROM p FULL JOIN v USING (userId)
+    )
+    SELECT * FROM flags WHERE many_plays OR many_page_views OR repeats_song"""
+
+PAGE_TRANSITIONS = f"""
+    WITH requests AS (
+        SELECT DISTINCT * FROM page_view_events
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL AND page IS NOT NULL
+    ), steps AS (
+        SELECT page, lead(page) OVER (
+            PARTITION BY userId, sessionId ORDER BY {_MS}, itemInSession NULLS FIRST, page) AS next_page
+        FROM requests
+    )
+    SELECT page, next_page, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+    FROM steps GROUP BY page, next_page"""
+
+SUBSCRIPTION_PERIODS = f"""
+    WITH seen AS ({" UNION ALL ".join(f"SELECT userId, {_MS} AS moment, {_LEVEL} AS kind FROM {log}" for log in _FOUR_LOGS)}),
+    moments AS (
+        SELECT userId, moment, min(kind) AS kind FROM seen
+        WHERE userId IS NOT NULL AND moment IS NOT NULL AND kind IS NOT NULL
+        GROUP BY userId, moment HAVING count(DISTINCT kind) = 1
+    ), steps AS (
+        SELECT *, lag(kind) OVER (PARTITION BY userId ORDER BY moment) AS before FROM moments
+    )
+    SELECT userId, kind AS level, moment AS valid_from, lead(moment) OVER (PARTITION BY userId ORDER BY moment) AS valid_to
+    FROM steps WHERE before IS DISTINCT FROM kind"""
+
+WEEKLY_RETENTION = f"""
+    WITH seen AS ({" UNION ".join(f"SELECT userId, date_trunc('week', make_timestamp({_MS} * 1000))::DATE AS week FROM {log} WHERE userId IS NOT NULL AND ts IS NOT NULL" for log in _FOUR_LOGS[:3])}),
+    cohorts AS (SELECT userId, min(week) AS cohort FROM seen GROUP BY userId),
+    sizes AS (SELECT cohort, count(*) AS users FROM cohorts GROUP BY cohort)
+    SELECT cohort, CAST((week - cohort) / 7 AS INT) AS weeks_later, count(*) AS active_users, users, count(*) / users AS retention
+    FROM seen JOIN cohorts USING (userId) JOIN sizes USING (cohort) GROUP BY cohort, week, users"""
+
+
+def _cleaned(log: str, **own: str) -> str:
+    extra = ", ".join(own.get(c, "NULL") for c in ("song", "artist", "page", "success"))
+    return f"""SELECT '{log}', {_MS}, userId, sessionId, itemInSession, {_LEVEL}, {extra}
+    FROM (SELECT DISTINCT * FROM {log}) WHERE userId IS NOT NULL AND ts IS NOT NULL"""
+
+
+CLEAN_ACTIVITY_LOG = " UNION ALL ".join(
+    [
+        _cleaned("auth_events", success="success"),
+        _cleaned("listen_events", song="song", artist="artist"),
+        _cleaned("page_view_events", page="page"),
+        _cleaned("status_change_events"),
+    ]
+)
+
+COMPACT_BRONZE_LOGS = " UNION ALL ".join(
+    f"SELECT '{log}', {_EVENT_DATE}, count(*) FROM {log} GROUP BY ALL" for log in _FOUR_LOGS
+)
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -318,6 +393,13 @@ EXPECTED_SQL = {
     "daily_active_users": DAILY_ACTIVE_USERS,
     "log_quality": LOG_QUALITY,
     "hourly_listening": HOURLY_LISTENING,
+    "bot_accounts": BOT_ACCOUNTS,
+    "page_transitions": PAGE_TRANSITIONS,
+    "subscription_periods": SUBSCRIPTION_PERIODS,
+    "weekly_retention": WEEKLY_RETENTION,
+    "clean_activity_log": CLEAN_ACTIVITY_LOG,
+    "compact_bronze_logs": COMPACT_BRONZE_LOGS,
+    "serve_gold_marts": GOLD_REFRESH,
 }
 
 

@@ -11,7 +11,9 @@ from eventlake.operators import dashboards, silver
 from eventlake.operators.gold import daily_user_listen_counts as daily_counts
 from eventlake.plans.catalog import register_bronze_sources as register_sources
 from eventlake.plans.catalog import serve_daily_user_listen_counts as serve_daily_counts
+from eventlake.plans.catalog import serve_gold_marts as serve_marts
 from eventlake.plans.full_refresh import full_refresh
+from eventlake.plans.refresh import refresh_gold, refresh_silver
 from eventlake.schemas import TOPICS
 from eventlake.sources.topics import read_topic_archive
 
@@ -33,6 +35,14 @@ def serve_daily_user_listen_counts(spark: SparkSession, tables_dir: str) -> Data
     return serve_daily_counts(spark, lake.gold("daily_user_listen_counts"))
 
 
+def serve_gold_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the eight marts and name each for SQL over its own files; report rows by name."""
+    lake = new_lake(spark, "serve_gold_marts")
+    refresh_silver(bronze(spark, tables_dir), lake)
+    refresh_gold(spark, lake)
+    return serve_marts(spark, lake)
+
+
 def daily_listens_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's daily play counts from the stored mart, as an ordered dated series."""
     return dashboards.daily_listens_series(daily_user_listen_counts(spark, tables_dir))

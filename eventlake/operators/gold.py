@@ -8,37 +8,28 @@ Event counts use ``count(sessionId)``, so events without a session add 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import calendar_parts, epoch_seconds, iso_week
 from eventlake.operators.skew import salted_join
 
 
-def _with_session(value: Column) -> Column:
-    return F.when(F.col("sessionId").isNotNull(), value).otherwise(F.lit(0))
-
-
 def daily_user_listen_counts(fact_listen: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Plays per user and day, counted through the time dimension.
 
     The time dimension has one row per millisecond but is joined on the second,
-    so a play counts once for every time row of its second. Joining each play to
-    one row per second, weighted by that second's time rows, gives the same
-    counts without materializing the many-to-many pairs. A time row's calendar
-    parts are those of its second, so they are taken from ``ts_ts`` after the
-    join. A second holding a large share of the plays is spread over many tasks.
+    so a play counts once for every time row of its second. Joining the number of plays
+    per user and second with the number of time rows per second gives the same counts
+    without the many-to-many pairs, and a very active user is one row per second.
+    A time row's calendar parts are those of its second.
     """
-    seconds = (
-        dim_time.filter(F.col("ts_ts").isNotNull())
-        .groupBy("ts_ts")
-        .agg(F.count(F.lit(1)).alias("__time_rows"))
-    )
-    pairs = salted_join(fact_listen.select("userId", "sessionId", "ts_ts"), seconds, ["ts_ts"])
+    seconds = dim_time.groupBy("ts_ts").agg(F.count(F.lit(1)).alias("__time_rows"))
+    plays = fact_listen.groupBy("userId", "ts_ts").agg(F.count("sessionId").alias("__plays"))
     parts = calendar_parts("ts_ts")
-    return pairs.groupBy(
+    return plays.join(seconds, "ts_ts").groupBy(
         "userId", parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day")
-    ).agg(F.sum(_with_session(F.col("__time_rows"))).alias("listen_count"))
+    ).agg(F.sum(F.col("__plays") * F.col("__time_rows")).alias("listen_count"))
 
 
 def daily_user_listen_counts_direct(fact_listen: DataFrame) -> DataFrame:

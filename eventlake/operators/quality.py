@@ -2,63 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.functions.decode import all_fields_null, parse_payload
 from eventlake.functions.time import event_time
-from eventlake.operators.skew import salted_join, top_keys
 from eventlake.schemas import TOPICS, struct
 
 EVENT_TIME_ONLY = struct("ts BIGINT")
-
-
-def _per_topic(check) -> Column:
-    """``check(parsed, schema)`` under the message's own topic schema.
-
-    The payload is parsed once, in the branch of the message's topic. A topic
-    without a known schema has nothing to decode against: ``check(None, None)``.
-    """
-    expr = None
-    for topic, schema in TOPICS.items():
-        value = check(parse_payload("value", schema), schema)
-        cond = F.col("topic") == F.lit(topic)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(check(None, None))
-
-
-def _flags(parsed: Column | None, schema) -> Column:
-    """Whether a payload decoded to nothing, and whether it names no user."""
-    if parsed is None:
-        return F.struct(F.lit(True).alias("unparsed"), F.lit(True).alias("no_user"))
-    return F.struct(
-        all_fields_null(parsed, schema).alias("unparsed"),
-        parsed["userId"].isNull().alias("no_user"),
-    )
+# The fields of all topics; a field has the same type in every topic that has it.
+ANY_TOPIC = StructType(list({f.name: f for schema in TOPICS.values() for f in schema.fields}.values()))
 
 
 def count_repeats(df: DataFrame, scope: list[str], compared: list[str]) -> DataFrame:
     """Per ``scope`` group, rows equal in ``compared`` to another row of the group,
     counting all but one row of each set of equals; NULL equals NULL.
 
-    A 64-bit hash of the compared columns finds the candidate sets with a shuffle
-    of hashes only; rows in those sets are then compared column for column, so
-    the hash decides nothing on its own. When the candidates are few, adaptive
-    execution measures them and broadcasts them into the semi-join, and unique
-    rows never cross the network. The largest sets of copies are spread over many
-    tasks in the semi-join.
+    Copies are counted where they are read, before the shuffle, so a row repeated
+    very often reaches the next task as one row per task.
     """
-    # The hash skips NULLs, so each column's NULL flag is hashed too.
-    hashed_columns = [part for c in compared for part in (F.col(c).isNull(), F.col(c))]
-    hashed = df.select(*scope, *compared, F.xxhash64(*hashed_columns).alias("__h"))
-    keys = scope + ["__h"]
-    candidates = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    hot = top_keys(candidates, keys, "__n")
-    sets = (
-        salted_join(hashed, candidates.select(*keys), keys, "left_semi", hot=hot)
-        .groupBy(*scope, *compared)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
+    sets = df.groupBy(*scope, *compared).agg(F.count(F.lit(1)).alias("__copies"))
     return sets.groupBy(*scope).agg(F.sum(F.col("__copies") - F.lit(1)).alias("repeated"))
 
 
@@ -69,14 +35,19 @@ def _repeats(messages: DataFrame) -> DataFrame:
 
 
 def topic_payload_quality(messages: DataFrame) -> DataFrame:
-    """Per topic: messages, undecodable payloads, payloads without a user, repeats."""
-    flags = messages.select("topic", _per_topic(_flags).alias("__f")).select(
-        "topic", F.col("__f.unparsed").alias("__unparsed"), F.col("__f.no_user").alias("__no_user")
-    )
-    counts = flags.groupBy("topic").agg(
+    """Per topic: messages, undecodable payloads, payloads without a user, repeats.
+
+    Each payload is parsed once, against the fields of all topics together; only those of
+    the message's own topic count. A topic without a known schema has nothing to decode.
+    """
+    parsed = messages.select("topic", parse_payload("value", ANY_TOPIC).alias("__p"))
+    empty, no_user = F.lit(True), ~F.col("topic").isin(*TOPICS) | F.col("__p.userId").isNull()
+    for topic, schema in TOPICS.items():
+        empty = F.when(F.col("topic") == topic, all_fields_null(F.col("__p"), schema)).otherwise(empty)
+    counts = parsed.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if("__unparsed").alias("unparsed"),
-        F.count_if("__no_user").alias("no_user"),
+        F.count_if(empty).alias("unparsed"),
+        F.count_if(no_user).alias("no_user"),
     )
     return (
         counts.join(_repeats(messages), "topic", "left")
@@ -94,30 +65,28 @@ def topic_payload_quality(messages: DataFrame) -> DataFrame:
 YEAR_1970_MS = 31536000000
 
 
-LOG_CHECKS = ["rows", "no_user", "no_session", "no_time", "ts_in_1970", "odd_level", "repeated"]
+def _log_checks(log: DataFrame) -> DataFrame:
+    """One row with the figures of a log, all from one count of its distinct rows."""
+    copies = F.col("__copies")
+    checks = {
+        "rows": F.lit(True),
+        "no_user": F.col("userId").isNull(),
+        "no_session": F.col("sessionId").isNull(),
+        "no_time": F.col("ts").isNull(),
+        "ts_in_1970": (F.col("ts") >= F.lit(0)) & (F.col("ts") < F.lit(YEAR_1970_MS)),
+        "odd_level": ~F.col("level").isin("free", "paid"),
+    }
+    sums = {name: F.sum(F.when(check, copies)) for name, check in checks.items()}
+    sums["repeated"] = F.sum(copies - F.lit(1))
+    distinct = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return distinct.agg(*[F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()])
 
 
 def log_quality(logs: dict[str, DataFrame]) -> DataFrame:
     """Per bronze log: rows, rows without user, session or time, times in 1970,
     levels other than exactly 'free', 'paid' or NULL, and exact repeats."""
-    parts = None
-    for name, log in logs.items():
-        counts = log.groupBy().agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("userId").isNull()).alias("no_user"),
-            F.count_if(F.col("sessionId").isNull()).alias("no_session"),
-            F.count_if(F.col("ts").isNull()).alias("no_time"),
-            F.count_if((F.col("ts") >= F.lit(0)) & (F.col("ts") < F.lit(YEAR_1970_MS))).alias("ts_in_1970"),
-            F.count_if(F.col("level").isNotNull() & ~F.col("level").isin("free", "paid")).alias("odd_level"),
-            F.lit(0).cast("bigint").alias("repeated"),
-        )
-        repeats = count_repeats(log.withColumn("log", F.lit(name)), ["log"], log.columns).select(
-            *[F.lit(0).cast("bigint").alias(c) for c in LOG_CHECKS[:-1]], F.col("repeated").cast("bigint")
-        )
-        for part in (counts, repeats):
-            tagged = part.select(F.lit(name).alias("log"), *LOG_CHECKS)
-            parts = tagged if parts is None else parts.unionByName(tagged)
-    return parts.groupBy("log").agg(*[F.sum(c).cast("bigint").alias(c) for c in LOG_CHECKS])
+    parts = [_log_checks(log).select(F.lit(name).alias("log"), "*") for name, log in logs.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Lag of a message behind its event: bucket label and upper bound in milliseconds, in order.

@@ -35,13 +35,16 @@ def top_keys(counts: DataFrame, keys: Sequence[str], count: str, limit: int = HO
     return counts.orderBy(*order).limit(limit).select(*keys, F.col(count).alias(COUNT))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEYS) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The ``limit`` keys with the most rows, with their row counts.
 
+    By default as many as there are shuffle partitions, and at least ``HOT_KEYS``: any key outside
+    them has less than one partition's share of the rows.
+
     Counts are combined map-side; the top-k keeps ``limit`` rows per task.
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(COUNT))
-    return top_keys(counts, keys, COUNT, limit)
+    return top_keys(counts, keys, COUNT, limit or max(HOT_KEYS, _salt_buckets(rows)))
 
 
 def _salt_buckets(rows: DataFrame) -> int:
@@ -60,13 +63,13 @@ def salted_join(
 
     ``per_key`` must hold few rows per key (a dimension or an aggregate). ``hot``
     may name the keys to spread with their row counts (as ``top_keys`` returns
-    them), at most ``HOT_KEYS`` of them; by default they are found from ``rows``.
+    them), few enough to broadcast; by default they are found from ``rows``.
     ``how`` is ``inner`` or ``left_semi``.
     """
     keys = list(keys)
     buckets = buckets or _salt_buckets(rows)
     hot = hot if hot is not None else hot_keys(rows, keys)
-    # The hot set has at most HOT_KEYS rows, so the window over all of it is small.
+    # The hot set is small, and so is the window over all of it.
     share = F.col(COUNT) / F.max(COUNT).over(Window.partitionBy())
     spreads = F.broadcast(
         hot.select(*keys, F.greatest(F.lit(1), F.ceil(share * F.lit(buckets))).cast("int").alias(SPREAD))

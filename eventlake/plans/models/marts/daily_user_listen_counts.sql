@@ -1,28 +1,31 @@
 -- Plays per user and day through the time dimension, which is joined on the
--- second: a play counts once per time row of its second. One row per second,
--- weighted by its time rows, gives those counts without the pairs; the calendar
--- parts of a time row are those of its second.
+-- second: a play counts once per time row of its second. Plays per user and second
+-- times the time rows of that second give those counts without the pairs; the
+-- calendar parts of a time row are those of its second.
 WITH seconds AS (
     SELECT ts_ts, count(*) AS time_rows
     FROM dim_time
-    WHERE ts_ts IS NOT NULL
     GROUP BY ts_ts
 ),
-pairs AS (
+plays AS (
+    SELECT userId, ts_ts, count(sessionId) AS plays
+    FROM fact_listen_events
+    GROUP BY userId, ts_ts
+),
+days AS (
     SELECT
-        f.userId,
-        f.sessionId,
-        s.time_rows,
-        date_from_unix_date(CAST(floor(unix_seconds(f.ts_ts) / 86400) AS INT)) AS d
-    FROM fact_listen_events AS f
+        p.userId,
+        p.plays * s.time_rows AS listens,
+        date_from_unix_date(CAST(floor(unix_seconds(p.ts_ts) / 86400) AS INT)) AS d
+    FROM plays AS p
     JOIN seconds AS s
-      ON f.ts_ts = s.ts_ts
+      ON p.ts_ts = s.ts_ts
 )
 SELECT
     userId,
     year(d) AS year,
     month(d) AS month,
     day(d) AS day,
-    sum(CASE WHEN sessionId IS NOT NULL THEN time_rows ELSE 0 END) AS listen_count
-FROM pairs
+    sum(listens) AS listen_count
+FROM days
 GROUP BY userId, year(d), month(d), day(d)

@@ -10,7 +10,7 @@ WITH event_ms AS (
 seconds AS (
     SELECT
         ts,
-        CASE WHEN floor(ts / 1000) BETWEEN -62135596800 AND 253402300799
+        CASE WHEN floor(ts / 1000) BETWEEN -9223372036854 AND 9223372036854
              THEN timestamp_seconds(floor(ts / 1000)) END AS ts_ts
     FROM event_ms
 ),

@@ -2,7 +2,7 @@
 -- (NULL when ts is NULL or outside the timestamp range).
 SELECT
     ts,
-    CASE WHEN floor(ts / 1000) BETWEEN -62135596800 AND 253402300799
+    CASE WHEN floor(ts / 1000) BETWEEN -9223372036854 AND 9223372036854
          THEN timestamp_seconds(floor(ts / 1000)) END AS ts_ts,
     userId, sessionId, level, success
 FROM bronze_auth_events

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.lake import Lake
 from eventlake.plans.refresh import DEFAULT_PARALLELISM, run_concurrently
-from eventlake.plans.report import stored_rows, table_rows
+from eventlake.plans.report import table_rows
 from eventlake.sources.sinks import publish_table, publish_view
+from eventlake.sources.tables import read_model
 
 STAGING_MODELS = [
     "fact_auth_events",
@@ -59,7 +60,7 @@ def publish_staging(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def build_marts(
     spark: SparkSession, lake: Lake, database: str = "gold", parallelism: int = DEFAULT_PARALLELISM
 ) -> dict[str, str]:
-    """Store each mart model as a table in ``database``, replacing earlier contents.
+    """Store each mart model as a table in ``database``, replacing earlier contents; name the tables.
 
     The marts only read staging views, so they are built as concurrent jobs.
     """
@@ -72,12 +73,12 @@ def build_marts(
         ],
         parallelism,
     )
-    return paths
+    return {name: f"{database}.{name}" for name in MART_MODELS}
 
 
 def refresh_sql_models(bronze: dict[str, DataFrame], lake: Lake, database: str = "gold") -> DataFrame:
     """Run the whole SQL route; report the rows of each staging view and mart."""
     spark = next(iter(bronze.values())).sparkSession
     views = publish_staging(bronze)
-    paths = build_marts(spark, lake, database)
-    return table_rows(views).unionByName(stored_rows(spark, paths))
+    marts = build_marts(spark, lake, database)
+    return table_rows(views | {name: read_model(spark, table) for name, table in marts.items()})

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_stream(
     stream: DataFrame,
@@ -24,6 +28,8 @@ def append_stream(
     ``spark.sql.shuffle.partitions`` says at its first start; later starts reuse
     that number from the checkpoint. ``state_partitions`` sets it for this query
     alone: the query takes its own copy of the session settings when it starts.
+    State is kept in RocksDB on executor disks and not in the JVM heap, because the
+    dimensions remember every key; a query restarted from an older checkpoint keeps its store.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -35,15 +41,18 @@ def append_stream(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     conf = stream.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {key: conf.get(key) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            conf.set(key, value)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -57,16 +66,22 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def publish_table(df: DataFrame, name: str, path: str, database: str = "gold") -> str:
-    """Materialize ``df`` as a catalog table ``database.name`` stored at ``path``."""
+    """Materialize ``df`` as a catalog table ``database.name`` stored under ``path``.
+
+    Each call writes a folder of its own there and then points the table at it. If the write fails,
+    the table still serves its earlier rows. Earlier folders are left for readers that still use them.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{name}"
-    if spark.catalog.tableExists(qualified):
-        kind = spark.catalog.getTable(qualified).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{qualified} exists and is not an external table")
+    exists = spark.catalog.tableExists(qualified)
+    if exists and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+        raise ValueError(f"{qualified} exists and is not an external table")
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    if exists:
         spark.sql(f"DROP TABLE {qualified}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
+    spark.catalog.createTable(qualified, path=folder, source="parquet", schema=df.schema)
     return qualified
 
 
@@ -79,28 +94,13 @@ UNSIGNED_TYPES = {
 }
 
 
-def serve_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    columns: dict[str, str],
-    stored_types: dict[str, str],
-) -> DataFrame:
+def serve_table(spark: SparkSession, name: str, path: str, columns: dict[str, str]) -> DataFrame:
     """Expose a table's files for SQL under declared column types, without copying.
 
-    ``stored_types`` are the Parquet types of the files; they define an external
-    table ``<name>_files`` at ``path``. The view ``name`` then serves each column
-    of ``columns`` under its declared type: an unsigned type is served as the next
-    wider signed one, and a value outside its declared range raises an error.
+    The view ``name`` serves each column of ``columns`` under its declared type: an unsigned
+    type is served as the next wider signed one, and a value outside its declared range
+    raises an error. The view looks the files up whenever it is used, so it follows a table that is replaced.
     """
-    files_table = f"{name}_files"
-    ddl = ", ".join(f"`{c}` {t}" for c, t in stored_types.items())
-    if spark.catalog.tableExists(files_table):
-        if spark.catalog.getTable(files_table).tableType != "EXTERNAL":
-            raise ValueError(f"{files_table} exists and is not an external table")
-        spark.sql(f"DROP TABLE {files_table}")
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {files_table} ({ddl}) USING parquet LOCATION '{location}'")
     selects = []
     for column, declared in columns.items():
         if declared in UNSIGNED_TYPES:
@@ -112,5 +112,6 @@ def serve_table(
             )
         else:
             selects.append(f"CAST(`{column}` AS {declared}) AS `{column}`")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {', '.join(selects)} FROM {files_table}")
+    files = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {', '.join(selects)} FROM parquet.`{files}`")
     return spark.table(name)

@@ -4,21 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on executor disks instead of the JVM heap.
-
-    The deduplication state of the dimensions holds every key ever seen and so
-    grows with the data. The provider is recorded in a query's checkpoint at its
-    first start, so set this before then.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for every query to end; raise the first failure."""

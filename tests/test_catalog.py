@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.lake import Lake
-from eventlake.plans.catalog import register_bronze_sources, serve_daily_user_listen_counts
+from eventlake.plans.catalog import register_bronze_sources, serve_daily_user_listen_counts, serve_gold_marts
 from eventlake.plans.refresh import read_bronze
 from eventlake.plans.sql_models import refresh_sql_models
 from eventlake.schemas import GOLD
-from eventlake.sources.sinks import publish_table
+from eventlake.sources.sinks import overwrite_table, publish_table
 
 
 def test_sources_are_external_tables_over_the_files(spark, sf0001):
@@ -50,6 +51,18 @@ def test_published_table_lives_at_its_path(spark, scratch):
     assert spark.catalog.getTable(name).tableType == "EXTERNAL"
     publish_table(df.limit(1), "numbers", f"{scratch}/numbers", "gold_test")
     assert spark.table(name).count() == 1
+    with pytest.raises(Exception):
+        publish_table(df.select(F.raise_error(F.lit("broken")).alias("n")), "numbers", f"{scratch}/numbers", "gold_test")
+    assert spark.table(name).count() == 1
+
+
+def test_served_marts_follow_a_replacement(spark, scratch):
+    lake = Lake(scratch)
+    for name, schema in GOLD.items():
+        spark.createDataFrame([], schema).write.parquet(lake.gold(name))
+    assert {r.table_name: r.row_count for r in serve_gold_marts(spark, lake).collect()} == dict.fromkeys(GOLD, 0)
+    overwrite_table(spark.createDataFrame([("a song", 3)], GOLD["top_songs_by_play_count"]), lake.gold("top_songs_by_play_count"))
+    assert [tuple(r) for r in spark.table("top_songs_by_play_count").collect()] == [("a song", 3)]
 
 
 def test_sql_route_reports_fifteen_models(spark, sf0001, scratch):

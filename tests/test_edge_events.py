@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from eventlake.functions.time import event_time
 from eventlake.operators import activity, dashboards, gold, silver
 from eventlake.schemas import AUTH_EVENTS, LISTEN_EVENTS, PAGE_VIEW_EVENTS
 
@@ -192,3 +193,12 @@ def test_out_of_range_time_gives_null_not_a_failure(spark):
     # Time differences that overflow a 64-bit integer drop the pair instead of failing.
     assert activity.first_week_activity(full, silver.dim_user(full)).count() == 0
     assert gold.new_user_week1_behavior(silver.fact_auth_events(full), silver.dim_user(full)).count() == 0
+
+
+def test_times_sent_in_microseconds_keep_their_place(spark):
+    micros = 1_700_000_000_123_456
+    plays = spark.createDataFrame([(micros, 1, 5)], "ts bigint, userId bigint, sessionId bigint")
+    facts = plays.withColumn("ts_ts", event_time("ts"))
+    assert facts.select(F.unix_seconds("ts_ts")).first()[0] == micros // 1000
+    days = gold.daily_user_listen_counts(facts, facts.select("ts", "ts_ts")).collect()
+    assert [(r.userId, r.year, r.listen_count) for r in days] == [(1, 55840, 1)]

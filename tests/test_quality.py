@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from eventlake.operators.quality import topic_payload_quality
+from pyspark.sql import functions as F
+
+from eventlake.operators.quality import count_repeats, topic_payload_quality
 from eventlake.schemas import TOPIC_MESSAGE
 
 # Made-up messages: (topic, partition, offset, key, value, unparsed, no_user).
@@ -97,7 +99,7 @@ def test_ingest_lag_matches_brute_force(spark, data_root):
             schema = TOPICS[m["topic"]]
             ts = dict(zip(schema.fieldNames(), brute_force_decode(m["value"], schema)))["ts"]
             broker = (m["timestamp"] - epoch) // dt.timedelta(milliseconds=1)
-            if ts is None or not -62135596800 <= ts // 1000 <= 253402300799:
+            if ts is None or not -9223372036854 <= ts // 1000 <= 9223372036854:
                 bucket = "no event time"
             elif broker - ts < 0:
                 bucket = "before event"
@@ -112,3 +114,17 @@ def test_ingest_lag_matches_brute_force(spark, data_root):
             want[(m["topic"], bucket)] += 1
         got = {(r.topic, r.lag): r.messages for r in ingest_lag(spark, tables).collect()}
         assert got == dict(want), folder
+
+
+def test_each_payload_is_parsed_once(spark):
+    feed = spark.createDataFrame([], TOPIC_MESSAGE)
+    plan = topic_payload_quality(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_copies_are_counted_before_the_shuffle(spark):
+    rows = spark.range(30_000).select(F.lit("log").alias("log"), F.when(F.col("id") < 10_000, -1).otherwise(F.col("id")).alias("x"))
+    counted = count_repeats(rows, ["log"], ["x"])
+    assert counted.first().repeated == 9_999
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan[plan.rindex("Exchange") :]

@@ -117,15 +117,9 @@ def test_silver_streams_equal_batch(spark, sf0001, scratch):
 
 
 def test_dimension_state_in_rocksdb(spark, sf0001, scratch):
-    from eventlake.streaming.runner import use_rocksdb_state
-
-    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    use_rocksdb_state(spark)
-    try:
-        stream = silver.dim_user(read_stream(spark, f"{sf0001}/auth_events.parquet", SILVER_INPUTS["auth_events"]))
-        _run(stream, f"{scratch}/dim", f"{scratch}/ck")
-    finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    stream = silver.dim_user(read_stream(spark, f"{sf0001}/auth_events.parquet", SILVER_INPUTS["auth_events"]))
+    _run(stream, f"{scratch}/dim", f"{scratch}/ck")
+    assert "RocksDB" in open(f"{scratch}/ck/offsets/0").read()
     got = spark.read.parquet(f"{scratch}/dim")
     assert got.count() == got.select("userId").distinct().count() > 0
 
