@@ -3,9 +3,8 @@
 Facts are stateless projections. The dimensions deduplicate with no watermark:
 state holds every key ever seen, so a late row for a new key is still emitted
 and a row for a known key never is. ``dim_time`` merges the three logs into one
-deduplication state. For large key counts, call
-``eventlake.streaming.use_rocksdb_state`` before the first start; the number of
-state partitions is fixed by ``spark.sql.shuffle.partitions`` at that start.
+deduplication state. The number of state partitions is fixed by
+``spark.sql.shuffle.partitions`` at the first start.
 """
 
 from __future__ import annotations
