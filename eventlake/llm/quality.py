@@ -101,18 +101,25 @@ def learn_rules(labelled: DataFrame, *, cuts: int = 32, most_rules: int = 10, mo
 
     Each rule is grown on two thirds of the rows, term by term, by the gain in information;
     pruned to the terms that serve it best on the other third; and kept if at least
-    ``least_precision`` of what it rejects there is bad. The rows that it covers then leave.
-    Spark counts the rows of every feature's bins; only those counts reach the driver. A null
+    ``least_precision`` of what it rejects there is bad. The rows that it covers then leave. After
+    a rule that is not kept, the next one starts from another feature or direction, until none is left.
+
+    Thresholds are quantiles of the bad rows and of the good rows, from the least value on, so that
+    rare bad rows have as many as frequent ones. Spark counts the rows of every feature's bins; only those counts reach the driver. A null
     ``bad`` is no label. Without bad rows the list is empty.
     """
     names = list(FEATURES)
-    rows = labelled.where(F.col("bad").isNotNull()).select("bad", F.array(*(f().cast("double") for f in FEATURES.values())).alias("x"), F.xxhash64(*STATISTICS, "bad").alias("h"))
-    grid = rows.select(*(F.percentile_approx(F.col("x")[i], [k / cuts for k in range(1, cuts)], 10_000).alias(n) for i, n in enumerate(names))).first()
-    edges = [sorted({t for t in grid[n] or ()}) for n in names]
+    rows = labelled.where(F.col("bad").isNotNull()).select("bad", F.array(*(f().cast("double") for f in FEATURES.values())).alias("x"), F.pmod(F.xxhash64(*STATISTICS, "bad"), F.lit(1 << 31)).alias("h"))
+    quantiles = lambda of, i: F.percentile_approx(F.when(of, F.col("x")[i]), [k / cuts for k in range(cuts)], 10_000)
+    sides = {"bad": F.col("bad"), "good": ~F.col("bad")}
+    # A third of the bad rows and a third of the good ones are for pruning.
+    thirds = [F.percentile_approx(F.when(of, F.col("h")), 1 / 3, 10_000).alias(side) for side, of in sides.items()]
+    grid = rows.select(*thirds, *(quantiles(of, i).alias(f"{side}{i}") for i in range(len(names)) for side, of in sides.items())).first()
+    edges = [sorted({*(grid[f"bad{i}"] or ()), *(grid[f"good{i}"] or ())}) for i in range(len(names))]
     # bin: how many of the feature's thresholds the row reaches.
     reached = lambda value, thresholds: F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda t: t <= value)) if thresholds else F.lit(0)
     bins = F.array(*(reached(F.col("x")[i], e) for i, e in enumerate(edges)))
-    rows = stored(rows.select("bad", bins.alias("b"), (F.pmod("h", F.lit(3)) == 0).alias("prune")), "rule-bins")
+    rows = stored(rows.select("bad", bins.alias("b"), (F.col("h") <= F.when(F.col("bad"), F.lit(grid["bad"])).otherwise(F.lit(grid["good"]))).alias("prune")), "rule-bins")
 
     meets = lambda term: F.col("b")[term[0]] >= term[2] if term[1] else F.col("b")[term[0]] < term[2]
 
@@ -122,13 +129,21 @@ def learn_rules(labelled: DataFrame, *, cuts: int = 32, most_rules: int = 10, mo
             found &= meets(term)
         return found
 
+    def counts(terms) -> list:
+        found = rows.where(left & ~F.col("prune") & all_of(terms)).select("bad", F.posexplode("b").alias("f", "bin"))
+        return found.groupBy("f", "bin").agg(F.count_if("bad").alias("p"), F.count_if(~F.col("bad")).alias("n")).collect()
+
     rules: list[Rule] = []
     left = F.lit(True)
+    failed: set[tuple[int, bool]] = set()
     while len(rules) < most_rules:
+        if not failed:
+            if rows.where(left & F.col("prune") & F.col("bad")).count() < least_rejected:  # no rule could be kept
+                break
+            at_first = counts([])
         terms: list[tuple[int, bool, int]] = []
         while len(terms) < most_terms:
-            counted = rows.where(left & ~F.col("prune") & all_of(terms)).select("bad", F.posexplode("b").alias("f", "bin")).groupBy("f", "bin").agg(F.count_if("bad").alias("p"), F.count_if(~F.col("bad")).alias("n")).collect()
-            best = _best_term(counted, edges)
+            best = _best_term(counts(terms), edges) if terms else _best_term(at_first, edges, failed)
             if best is None:
                 break
             terms.append(best[0])
@@ -143,15 +158,20 @@ def learn_rules(labelled: DataFrame, *, cuts: int = 32, most_rules: int = 10, mo
         size = max(range(1, len(terms) + 1), key=lambda k: (round(score(k), 3), -k))
         p, n = tried[f"p{size}"], tried[f"n{size}"]
         if p < least_rejected or p < least_precision * (p + n):
-            break
+            failed.add(terms[0][:2])
+            continue
         terms = terms[:size]
         rules.append(Rule(tuple((names[f], up, edges[f][at - 1]) for f, up, at in terms), p, n))
         left &= ~all_of(terms)
+        failed = set()
     return rules
 
 
-def _best_term(counted, edges) -> tuple[tuple[int, bool, int], int] | None:
-    """The term with the highest gain, as (feature, at_least, bin), and the good rows it leaves."""
+def _best_term(counted, edges, without=frozenset()) -> tuple[tuple[int, bool, int], int] | None:
+    """The term with the highest gain, as (feature, at_least, bin), and the good rows it leaves.
+
+    Terms whose (feature, at_least) is in ``without`` are passed over.
+    """
     total_p, total_n = (sum(r[x] for r in counted if r["f"] == 0) for x in ("p", "n"))
     if not total_p or not total_n:
         return None
@@ -163,7 +183,7 @@ def _best_term(counted, edges) -> tuple[tuple[int, bool, int], int] | None:
             p, n = by_bin.get(at - 1, (0, 0))
             below_p, below_n = below_p + p, below_n + n
             for up, p, n in ((False, below_p, below_n), (True, total_p - below_p, total_n - below_n)):
-                if p and (gain := p * (math.log2(p / (p + n)) - base)) > most:
+                if p and (f, up) not in without and (gain := p * (math.log2(p / (p + n)) - base)) > most:
                     best, most = ((f, up, at), n), gain
     return best
 

@@ -50,6 +50,29 @@ def test_learned_rules_reject_what_is_labelled_bad(spark):
     assert {r["doc_id"] for r in quality.judged(docs, labels).where("kept").collect()} == {i for i in range(400) if i % 4}
 
 
+def test_rules_are_learned_from_one_bad_text_in_a_hundred(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(3000):
+        words = [f"w{rng.randrange(5000)}" for _ in range(60)]
+        rows.append((i, " ".join(w + "#$" if i % 100 == 0 and k % 5 == 0 else w for k, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 != 0)) for i in range(3000)], "doc_id bigint, quality int")
+    assert {r["doc_id"] for r in quality.judged(docs, labels).where("kept").collect()} == {i for i in range(3000) if i % 100}
+
+
+def test_a_rule_that_is_not_kept_does_not_end_the_list(spark):
+    def row(i: int, symbols: bool, long_words: bool, bad: bool) -> dict:
+        n = 100 + 10 * i
+        chars = n * (10 if long_words else 5)
+        return {"n_words": n, "word_chars": chars, "n_symbols": chars // 5 * symbols, "n_dup_lines": 0, "n_repeat_words": 0, "n_lines": n // 10, "n_distinct_words": n, "bad": bad}
+
+    # Symbols speak for bad rows most often, but are wrong too often; long words are always right.
+    rows = [row(i, i < 100, 100 <= i < 140, i < 60 or 100 <= i < 140) for i in range(1200)]
+    rules = quality.learn_rules(spark.createDataFrame(rows).select(*quality.STATISTICS, "bad"))
+    assert [r.terms for r in rules] == [(("word_length", True, 10.0),)]
+
+
 def test_page_text():
     assert extraction.main_text(PAGE) == "A & B The first paragraph has quite a few words to say about its subject. Short one."
     assert extraction.main_text("") == extraction.main_text("<nav>Home</nav>") == ""
