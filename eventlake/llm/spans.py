@@ -22,30 +22,42 @@ def sentences(text: bytes) -> list[bytes]:
 
 
 def spans(text: bytes, min_words: int) -> list[tuple[int, int, bytes]]:
-    """From every sentence, the shortest run of sentences with ``min_words`` words: (first, end, hash).
+    """For every sentence, the shortest runs of sentences with ``min_words`` words that start and that end there: (first, end, hash).
 
-    The run depends on nothing before it, so a passage gives the same runs wherever it stands.
+    Together they cover every longer run: a sentence too near its end to start a run within it lies
+    in the one that ends there. They depend on nothing outside the run, so a passage gives the same
+    runs wherever it stands. A text of fewer words is one run.
     """
     import xxhash
 
-    words = [s.split() for s in sentences(text)]
-    found, end, held = [], 0, 0
-    for first, own in enumerate(words):
-        while held < min_words and end < len(words):
-            held += len(words[end])
+    own = [(i, s) for i, s in enumerate(x.split() for x in sentences(text)) if s]
+    if not own:
+        return []
+    found, first, held = set(), 0, 0
+    for last, (_, words) in enumerate(own):
+        held += len(words)
+        while held - len(own[first][1]) >= min_words:
+            held -= len(own[first][1])
+            first += 1
+        if held >= min_words:
+            found.add((first, last))
+    end, held = 0, 0
+    for first, (_, words) in enumerate(own):
+        while held < min_words and end < len(own):
+            held += len(own[end][1])
             end += 1
         if held < min_words:
             break
-        if own:
-            found.append((first, end, xxhash.xxh3_128_digest(b" ".join(w for s in words[first:end] for w in s))))
-        held -= len(own)
-    return found
+        found.add((first, end - 1))
+        held -= len(words)
+    digest = lambda a, b: xxhash.xxh3_128_digest(b" ".join(w for _, s in own[a : b + 1] for w in s))
+    return [(own[a][0], own[b][0] + 1, digest(a, b)) for a, b in sorted(found or {(0, len(own) - 1)})]
 
 
 def without_repeated_spans(docs: DataFrame, *, min_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the sentences covered by a run that occurs earlier, and ``removed_spans``.
 
-    ``removed_spans`` lists what was removed as (first sentence, end sentence). The first copy, by
+    A run has ``min_words`` words or more, or is a whole text of fewer. ``removed_spans`` lists what was removed as (first sentence, end sentence). The first copy, by
     document id and place, stays. Every document stays, if need be with an empty text;
     texts without copies stay as they are, null ones too. Rows with equal id and text count as
     one document. Null ids come first. Other columns are kept; ``removed_spans`` replaces a column of that name.

@@ -80,6 +80,32 @@ def test_repeated_passages_leave_all_but_the_first_copy(spark):
     assert [r["text"].split() for r in found] == [texts[0].split(), " ".join(own[1]).split(), texts[2].split()]
 
 
+def without_repeated_runs(texts: list[list[str]], min_words: int) -> list[list[str]]:
+    """Every run of sentences is compared with every earlier one; a text of fewer words is one run."""
+    gone, seen = [set() for _ in texts], set()
+    for d, doc in enumerate(texts):
+        short = len(" ".join(doc).split()) < min_words
+        for a in range(1 if short else len(doc)):
+            own = set()
+            for b in range(len(doc) if short else a + 1, len(doc) + 1):
+                run = tuple(doc[a:b])
+                if short or len(" ".join(run).split()) >= min_words:
+                    if run in seen:
+                        gone[d].update(range(a, b))
+                    own.add(run)
+            seen |= own
+    return [[s for i, s in enumerate(doc) if i not in gone[d]] for d, doc in enumerate(texts)]
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(13)
+    choices = [" ".join(f"w{rng.randrange(9000)}" for _ in range(n)) + "." for n in (1, 3, 5, 8, 8, 12, 19, 20, 25, 40)]
+    texts = [[choices[8], choices[3]], [choices[8], choices[3]], [choices[1]], [choices[1]]]
+    texts += [rng.choices(choices, k=rng.randint(1, 7)) for _ in range(120)]
+    found = sorted(spans.without_repeated_spans(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)).collect())
+    assert [r["text"].split() for r in found] == [" ".join(t).split() for t in without_repeated_runs(texts, 20)]
+
+
 def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     rng = random.Random(8)
     items = [" ".join(f"b{rng.randrange(9000)}" for _ in range(40)) for _ in range(20)]
