@@ -1,7 +1,7 @@
 """Benchmark decontamination: SimHash windows, multi-index lookup, and a check of the shingles.
 
-Each benchmark item is covered by windows whose length follows the item's, and every document is
-covered by windows of those lengths at every word. Window fingerprints are looked up by four
+Benchmark items and documents are covered by windows at every word, short enough that one of
+an item's windows is whole in any copy that is similar enough. Window fingerprints are looked up by four
 16-bit blocks: two that differ in at most three bits agree in at least one block, so none
 within that radius is missed. What is found is then compared in full: the share of the
 item's five-word shingles, counted as often as they occur, that the document has at that place.
@@ -20,8 +20,8 @@ from eventlake.llm.encoding import text_groups
 
 SHINGLE = 5
 RADIUS = 3
-#: Window lengths in shingles. Twelve at most: where 0.8 of an item's shingles are left, some window is whole.
-LENGTHS = (1, 2, 3, 4, 6, 8, 12)
+#: Window lengths in shingles; each is the sum of two before it.
+LENGTHS = (1, 2, 3, 5)
 #: Benchmark items that one pass over the documents looks for.
 ITEMS = 20_000
 #: Words compared in one go, and distinct words that a Python worker remembers.
@@ -72,50 +72,62 @@ def window_fingerprints(hashes: np.ndarray, lengths) -> dict[int, np.ndarray]:
     return {n: np.packbits(sums[n] > n // 2, axis=1).reshape(-1).view(np.uint64) for n in lengths}
 
 
-def window_length(item_shingles: int) -> int:
-    return max(n for n in LENGTHS if n <= max(1, 0.4 * item_shingles))
+def window_length(item_shingles: int, least: float) -> int:
+    """The longest window that is whole somewhere in every copy with ``least`` of the item's shingles.
+
+    A word changed, added, dropped or doubled between two whole stretches puts at least four shingles
+    there that are not the item's, or takes four of the item's away. The copy may lack ``missing``
+    shingles and is looked for in a place with two shingles' lengths to spare, which bounds the breaks.
+    """
+    missing = int((1 - least) * item_shingles + 1e-9)
+    breaks = (missing + 2 * SHINGLE) // (SHINGLE - 1)
+    whole = -(-(item_shingles - missing) // (breaks + 1))
+    return max(n for n in LENGTHS if n <= max(1, whole))
 
 
 @dataclass
 class Index:
-    """The windows of a block of items, by length: fingerprints, item, place in the item, and lookups by block."""
+    """The windows of a block of items, by length: fingerprints, item and place in the item, and for each 16-bit block their order and where each value starts in it."""
 
     ids: list[int | None] = field(default_factory=list)
     hashes: list[np.ndarray] = field(default_factory=list)
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
-    blocks: dict[int, np.ndarray] = field(default_factory=dict)
+    blocks: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, items: list[tuple[int | None, str | None]]) -> Index:
+    def of(cls, items: list[tuple[int | None, str | None]], least: float) -> Index:
         index, found = cls(), {}
         for item_id, text in items:
             hashes = shingles(words_of((text or "").encode()))
             if not len(hashes):
                 continue
-            n = window_length(len(hashes))
-            places = sorted({*range(0, len(hashes) - n + 1, n), len(hashes) - n})
-            found.setdefault(n, []).extend((p, len(index.ids), at) for at, p in zip(places, window_fingerprints(hashes, [n])[n][places].tolist()))
+            n = window_length(len(hashes), least)
+            prints = window_fingerprints(hashes, [n])[n]
+            found.setdefault(n, []).append((prints, np.full(len(prints), len(index.ids)), np.arange(len(prints))))
             index.ids.append(item_id)
             index.hashes.append(np.sort(hashes))
         for n, rows in found.items():
-            prints, owner, at = (np.array(x, t) for x, t in zip(zip(*rows), (np.uint64, np.int64, np.int64)))
-            order = np.argsort(prints, kind="stable")
-            index.windows[n] = prints[order], owner[order], at[order]
-            index.blocks[n] = np.zeros((4, 1 << 16), bool)
-            for block in range(4):
-                index.blocks[n][block, (prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)] = True
+            index.windows[n] = prints, _, _ = tuple(map(np.concatenate, zip(*rows)))
+            index.blocks[n] = []
+            for values in prints.view(np.uint16).reshape(-1, 4).T:
+                counts = np.bincount(values, minlength=1 << 16)
+                index.blocks[n].append((counts > 0, np.argsort(values, kind="stable"), np.concatenate([[0], np.cumsum(counts)])))
         return index
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
         """(item, place in ``hashes`` where it would start) for all windows within the radius."""
         found: set[tuple[int, int]] = set()
         for n, prints in window_fingerprints(hashes, self.windows).items():
-            blocks = prints.view(np.uint16).reshape(-1, 4)
             own, owner, at = self.windows[n]
-            meets = functools.reduce(np.logical_or, (self.blocks[n][b][blocks[:, b]] for b in range(4)))
-            for place in np.flatnonzero(meets).tolist():
-                near = np.flatnonzero(np.bitwise_count(own ^ prints[place]) <= RADIUS)
-                found.update(zip(owner[near].tolist(), (place - at[near]).tolist()))
+            for values, (used, order, starts) in zip(prints.view(np.uint16).reshape(-1, 4).T, self.blocks[n]):
+                places = np.flatnonzero(used[values])
+                first = starts[values[places]]
+                counts = starts[values[places].astype(np.int64) + 1] - first
+                # The windows that share the block's value, for each place in turn.
+                window = order[np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+                place = np.repeat(places, counts)
+                near = np.bitwise_count(own[window] ^ prints[place]) <= RADIUS
+                found.update(zip(owner[window[near]].tolist(), (place[near] - at[window[near]]).tolist()))
         return found
 
     def similarity(self, item: int, hashes: np.ndarray, start: int) -> float:
@@ -166,7 +178,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8, i
     result = None
     for part in range(parts):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Index.of([tuple(r) for r in block]))
+        shared = docs.sparkSession.sparkContext.broadcast(Index.of([tuple(r) for r in block], least))
         found = rows.mapInArrow(functools.partial(_search, shared, least), "doc_id bigint, item_id bigint, similarity double, first_word bigint")
         result = found if result is None else result.union(found)
     return result

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import xxhash
 
@@ -118,3 +119,37 @@ def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     found = decontamination.contaminated(docs, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 2), (1, 3), (2, 5)}
     assert {r["doc_id"] for r in decontamination.clean_documents(docs, benchmark).collect()} == set(range(3, len(texts)))
+
+
+def edited(words: list[str], edits: int, rng: random.Random) -> list[str]:
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at : at + 1] = rng.choice([["new"], [], [words[at], "new"], [words[at]] * 2])
+    return words
+
+
+def test_edited_benchmark_items_equal_brute_force():
+    rng = random.Random(14)
+    items = [[f"b{rng.randrange(9000)}" for _ in range(n)] for n in range(9, 60)]
+    texts = []
+    for item in items:
+        for edits in (2, 3) * 8:
+            texts.append((sentence(rng) + " " + " ".join(edited(item, edits, rng)) + " " + sentence(rng)).encode())
+    changed = list(items[38 - 9])
+    changed[0] = changed[24] = "new"
+    texts.append(" ".join(changed).encode())
+    grams = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    wanted = set()
+    for t, text in enumerate(texts):
+        there = grams(decontamination.words_of(text))
+        for i, item in enumerate(items):
+            own = Counter(grams([w.encode() for w in item]))
+            if own.keys() & set(there):
+                size = own.total()
+                most = max((own & Counter(there[max(0, s - 5) : max(0, s + size + 5)])).total() for s in range(-size, len(there)))
+                if most / size >= 0.8:
+                    wanted.add((t, i))
+    index = decontamination.Index.of([(i, " ".join(x)) for i, x in enumerate(items)], 0.8)
+    assert (len(texts) - 1, 38 - 9) in wanted and len(wanted) > 100
+    assert {(t, i) for t, i, _, _ in index.matches(texts, 0.8)} == wanted
