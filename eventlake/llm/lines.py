@@ -1,13 +1,11 @@
 """Line deduplication: later copies of repeated runs of lines are deleted.
 
-A text is a sequence of line ids. As in the construction of a suffix array by prefix
-doubling, the name of the 2k lines from a place is made of the names of the k lines there
-and the k lines after them; lengths in between join two such names. Suffixes that share a
-name have that many lines as a common prefix: they are one interval of the suffix array, and
-its first member in document order is the copy that stays. Only the names travel, never the lines.
-
-Deletion needs no longer names than ``min_words`` lines: any line has a word, so a run of
-that many lines always qualifies, and it covers every longer run that starts there.
+A text is a sequence of line ids. Runs of one line up to ``min_words`` lines get names, a longer
+run's name being made of the names of two shorter ones, and equal names are grouped: the
+first in document order is the copy that stays. Only the names travel, never the lines.
+
+The longest repeated runs are not looked for, as deletion does not need them: any line has a
+word, so a run of ``min_words`` lines always qualifies, and such runs cover every longer one.
 """
 
 from __future__ import annotations
