@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import decontamination, extraction, language, lines, packing, quality, simhash, spans, token_counts, token_files
+from eventlake.llm import chat, decontamination, extraction, filter_audit, language, lines, packing, quality, search, simhash, spans, token_counts, token_files
 from eventlake.llm.encoding import tokenizer_path
 from eventlake.llm.storage import new_folder
 
@@ -62,3 +65,31 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count and whether it exceeds 2048 tokens."""
     return token_counts.document_token_counts(_table(spark, tables_dir, "documents"), tokenizer_path(), limit=2048)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order of applying them."""
+    return filter_audit.audited_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted, and what its turns and its learned texts are when read back from that."""
+    template = chat.ChatTemplate()
+    written = chat.formatted(chat.chosen_paths(chat.in_turn(conversations)), template)
+
+    def read(batches):
+        for batch in batches:
+            rows = []
+            for conversation, text, spans in zip(batch["tree"], batch["formatted"], batch["loss_spans"]):
+                turns = template.read(text)
+                learned = "".join(template.unescape(text[s["start"] : s["end"]]) for s in spans)
+                said = "".join(f"{role}\n{words}\n" for role, words in turns)
+                rows.append((conversation, len(turns), sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest(), len(text)))
+            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    return written.mapInPandas(read, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
