@@ -78,19 +78,20 @@ def in_turn(rows: DataFrame, *, conversation: str = "conv_id", turn: str = "turn
 
 def _ancestors(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """For k = 0, 1, ...: (tree, message, up), the ancestor 2**k steps up; and every message's path from its root: length and total score."""
-    at = stored(links.select("tree", "message", F.col("parent").alias("up"), F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")), "ancestors")
+    now = stored(links.select("tree", "message", F.col("parent").alias("up"), F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")), "ancestors")
+    rooted, below = now.where("up IS NULL"), now.where("up IS NOT NULL")
     jumps, before = [], None
-    while (left := at.where("up IS NOT NULL").count()) and left != before:  # in a circle of replies none ever ends
-        jumps.append(at.where("up IS NOT NULL").select("tree", "message", "up"))
-        above = at.select(F.col("tree").alias("tree"), F.col("message").alias("up"), F.col("up").alias("next"), F.col("length").alias("more"), F.col("total").alias("added"))
-        at = stored(
-            at.join(above, ["tree", "up"], "left").select(
-                "tree", "message", F.col("next").alias("up"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"), (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")
-            ),
+    while (left := below.count()) and left != before:  # in a circle of replies none ever ends
+        jumps.append(below.select("tree", "message", "up"))
+        above = rooted.unionByName(below).select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("length").alias("more"), F.col("total").alias("added"))
+        now = stored(
+            below.join(above, ["tree", "up"]).select("tree", "message", F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length"), (F.col("total") + F.col("added")).alias("total")),
             "ancestors",
         )
+        # Only messages whose path is still open are joined again.
+        rooted, below = rooted.unionByName(now.where("up IS NULL")), now.where("up IS NOT NULL")
         before = left
-    return jumps, at.where("up IS NULL").select("tree", "message", "length", "total")
+    return jumps, rooted.drop("up")
 
 
 def chosen_paths(messages: DataFrame, *, best: int | None = 1) -> DataFrame:
@@ -115,7 +116,7 @@ def chosen_paths(messages: DataFrame, *, best: int | None = 1) -> DataFrame:
     path = stored(leaves.select("tree", "message", F.col("message").alias("leaf"), "rank", F.col("length").alias("place")), "paths")
     for k, jump in reversed(list(enumerate(jumps))):
         higher = path.join(jump, ["tree", "message"]).select("tree", F.col("up").alias("message"), "leaf", "rank", (F.col("place") - (1 << k)).alias("place"))
-        path = stored(path.unionByName(higher), "paths")
+        path = path.unionByName(stored(higher, "paths"))
     return path.join(rows.select("tree", "message", "role", "text"), ["tree", "message"]).select("tree", "leaf", "rank", "place", "role", "text")
 
 
