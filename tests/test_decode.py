@@ -38,6 +38,14 @@ def test_unreadable_payloads_give_all_null(spark):
     assert all(r is None or r == (None, None) for r in got)
 
 
+def test_text_after_the_object_makes_a_payload_unreadable(spark):
+    # Made-up payloads that close the array they are read in, one of them with a mark of its own.
+    tails = ["]", "] text", "],[{\"a\":2}", ",{\"a\":2}", " x", ",{\"__end\":1}]"]
+    got = _parse(spark, ['{"a":1}' + t for t in tails])
+    assert all(r is None or r == (None, None) for r in got)
+    assert _parse(spark, [' {"a":1,"b":"],[{"} ']) == [(1, "],[{")]
+
+
 def test_booleans_numbers_and_escapes(spark):
     schema = struct("ts BIGINT, success BOOLEAN, duration DOUBLE, song STRING")
     got = _parse(
