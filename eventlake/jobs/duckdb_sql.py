@@ -349,6 +349,67 @@ COMPACT_BRONZE_LOGS = " UNION ALL ".join(
     f"SELECT '{log}', {_EVENT_DATE}, count(*) FROM {log} GROUP BY ALL" for log in _FOUR_LOGS
 )
 
+RELATED_SONGS = """
+    WITH plays AS (
+        SELECT DISTINCT userId, sessionId, song, artist FROM listen_events
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL
+    ), sizes AS (SELECT song, artist, count(*) AS n FROM plays GROUP BY song, artist),
+    pairs AS (
+        SELECT a.song, a.artist, b.song AS related_song, b.artist AS related_artist, count(*) AS shared
+        FROM plays a JOIN plays b USING (userId, sessionId)
+        WHERE a.song <> b.song OR a.artist <> b.artist GROUP BY ALL
+    ), alike AS (
+        SELECT p.*, shared / (a.n + b.n - shared) AS similarity
+        FROM pairs p JOIN sizes a ON p.song = a.song AND p.artist = a.artist
+        JOIN sizes b ON p.related_song = b.song AND p.related_artist = b.artist
+    )
+    SELECT song, artist, CAST(row_number() OVER (
+        PARTITION BY song, artist ORDER BY similarity DESC, shared DESC, related_song, related_artist) AS INT) AS rank,
+        related_song, related_artist, shared AS shared_sessions, similarity
+    FROM alike QUALIFY rank <= 10"""
+
+RECOMMENDED_SONGS = f"""
+    WITH related AS ({RELATED_SONGS}),
+    heard AS (SELECT DISTINCT userId, song, artist FROM listen_events WHERE userId IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL),
+    scored AS (
+        SELECT userId, related_song AS song, related_artist AS artist, round(sum(similarity), 9) AS score
+        FROM heard JOIN related USING (song, artist) GROUP BY ALL
+    )
+    SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC, song, artist) AS INT) AS rank, song, artist, score
+    FROM scored ANTI JOIN heard USING (userId, song, artist) QUALIFY rank <= 10"""
+
+PLAYS_WITH_LEVEL = f"""
+    WITH periods AS ({SUBSCRIPTION_PERIODS}),
+    plays AS (SELECT {_MS} AS moment, userId, sessionId, song, artist, duration FROM listen_events WHERE userId IS NOT NULL)
+    SELECT moment, plays.userId, sessionId, song, artist, duration, level
+    FROM plays ASOF LEFT JOIN periods ON plays.userId = periods.userId AND plays.moment >= periods.valid_from"""
+
+SONG_RATINGS = f"""
+    WITH plays AS (
+        SELECT userId, sessionId, {_MS} AS moment, song, artist FROM (SELECT DISTINCT * FROM listen_events)
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY userId, sessionId, moment
+            ORDER BY itemInSession DESC NULLS LAST, song DESC NULLS LAST, artist DESC NULLS LAST) = 1
+    ), ratings AS (
+        SELECT userId, sessionId, {_MS} AS moment, page FROM (SELECT DISTINCT * FROM page_view_events)
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL
+        AND page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')
+    )
+    SELECT song, artist, count(*) FILTER (page = 'Thumbs Up') AS thumbs_up,
+        count(*) FILTER (page = 'Thumbs Down') AS thumbs_down, count(*) FILTER (page = 'Add to Playlist') AS playlist_adds
+    FROM ratings ASOF LEFT JOIN plays
+        ON ratings.userId = plays.userId AND ratings.sessionId = plays.sessionId AND ratings.moment >= plays.moment
+    GROUP BY song, artist"""
+
+PEAK_CONCURRENT_PLAYS = f"""
+    WITH plays AS (
+        SELECT {_MS} AS begins, begins + CAST(floor(duration * 1000) AS BIGINT) AS ends FROM (SELECT DISTINCT * FROM listen_events)
+        WHERE ts IS NOT NULL AND duration >= 0.001 AND isfinite(duration)
+    ), moments AS (SELECT begins AS moment FROM plays UNION SELECT begins // 86400000 * 86400000 FROM plays),
+    running AS (SELECT moment, count(*) AS n FROM moments JOIN plays ON begins <= moment AND moment < ends GROUP BY moment)
+    SELECT make_timestamp(moment * 1000)::DATE AS date, n AS peak_plays, moment AS peak_at FROM running
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY n DESC, moment) = 1"""
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -400,6 +461,11 @@ EXPECTED_SQL = {
     "clean_activity_log": CLEAN_ACTIVITY_LOG,
     "compact_bronze_logs": COMPACT_BRONZE_LOGS,
     "serve_gold_marts": GOLD_REFRESH,
+    "related_songs": RELATED_SONGS,
+    "recommended_songs": RECOMMENDED_SONGS,
+    "plays_with_level": PLAYS_WITH_LEVEL,
+    "song_ratings": SONG_RATINGS,
+    "peak_concurrent_plays": PEAK_CONCURRENT_PLAYS,
 }
 
 
