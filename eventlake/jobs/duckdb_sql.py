@@ -410,6 +410,14 @@ PEAK_CONCURRENT_PLAYS = f"""
     SELECT make_timestamp(moment * 1000)::DATE AS date, n AS peak_plays, moment AS peak_at FROM running
     QUALIFY row_number() OVER (PARTITION BY date ORDER BY n DESC, moment) = 1"""
 
+STREAM_VISITS = f"""
+    WITH events AS ({" UNION ALL ".join(f"SELECT userId, {_MS} AS moment, '{log}' AS log FROM (SELECT DISTINCT * FROM {log}) WHERE userId IS NOT NULL AND ts IS NOT NULL" for log in _FOUR_LOGS[:3])}),
+    gaps AS (SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY userId ORDER BY moment) > 1800000, true) AS begins FROM events),
+    numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY userId ORDER BY moment) AS visit FROM gaps)
+    SELECT userId, min(moment) AS started_at, max(moment) AS ended_at, count(*) FILTER (log = 'auth_events') AS logins,
+        count(*) FILTER (log = 'listen_events') AS plays, count(*) FILTER (log = 'page_view_events') AS page_views
+    FROM numbered GROUP BY userId, visit"""
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -461,6 +469,7 @@ EXPECTED_SQL = {
     "clean_activity_log": CLEAN_ACTIVITY_LOG,
     "compact_bronze_logs": COMPACT_BRONZE_LOGS,
     "serve_gold_marts": GOLD_REFRESH,
+    "stream_visits": STREAM_VISITS,
     "related_songs": RELATED_SONGS,
     "recommended_songs": RECOMMENDED_SONGS,
     "plays_with_level": PLAYS_WITH_LEVEL,
