@@ -418,6 +418,18 @@ STREAM_VISITS = f"""
         count(*) FILTER (log = 'listen_events') AS plays, count(*) FILTER (log = 'page_view_events') AS page_views
     FROM numbered GROUP BY userId, visit"""
 
+RECONCILE_PLAY_LOGS = f"""
+    WITH events AS (
+        SELECT userId, {_MS} // 1000 AS second, 1 AS play FROM (SELECT DISTINCT * FROM listen_events)
+        UNION ALL SELECT userId, {_MS} // 1000, 0 FROM (SELECT DISTINCT * FROM page_view_events WHERE page = 'NextSong')
+    ), seconds AS (
+        SELECT userId, second, sum(play) AS plays, count(*) - sum(play) AS requests FROM events
+        WHERE userId IS NOT NULL AND second IS NOT NULL GROUP BY userId, second
+    )
+    SELECT make_timestamp(second * 1000000)::DATE AS date, sum(least(plays, requests))::BIGINT AS matched,
+        sum(greatest(plays - requests, 0))::BIGINT AS plays_only, sum(greatest(requests - plays, 0))::BIGINT AS requests_only
+    FROM seconds GROUP BY date"""
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -470,6 +482,7 @@ EXPECTED_SQL = {
     "compact_bronze_logs": COMPACT_BRONZE_LOGS,
     "serve_gold_marts": GOLD_REFRESH,
     "stream_visits": STREAM_VISITS,
+    "reconcile_play_logs": RECONCILE_PLAY_LOGS,
     "related_songs": RELATED_SONGS,
     "recommended_songs": RECOMMENDED_SONGS,
     "plays_with_level": PLAYS_WITH_LEVEL,

@@ -61,6 +61,23 @@ def _follow(quiet_ms: int, report_open: bool):
     return update
 
 
+def distinct_events(logs: dict[str, DataFrame]) -> DataFrame:
+    """(log, userId, day, ts) of the streams' events with a user and a time, repeated rows once."""
+    events = []
+    for name, log in logs.items():
+        row = F.sha2(F.to_json(F.struct(*log.columns)), 256)
+        events.append(log.where("userId IS NOT NULL AND ts IS NOT NULL").select(F.lit(name).alias("log"), "userId", milliseconds().alias("ts"), row.alias("row")))
+    distinct = reduce(DataFrame.unionByName, events).dropDuplicates(["log", "row"])
+    return distinct.select("log", "userId", epoch_day("ts").alias("day"), "ts")
+
+
+def latest_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows last reported for each user and day."""
+    versions = spark.read.schema(schema).parquet(path)
+    latest = versions.groupBy("userId", "day").agg(F.max("version").alias("version"))
+    return versions.join(latest, ["userId", "day", "version"])
+
+
 def visit_versions(logs: dict[str, DataFrame], quiet_ms: int = QUIET_MS, report_open: bool = False) -> DataFrame:
     """The stream of reported visits, by user and day, from streams of the logs in COUNTS.
 
@@ -68,12 +85,7 @@ def visit_versions(logs: dict[str, DataFrame], quiet_ms: int = QUIET_MS, report_
     the data; a later event then corrects them.
     """
     timer = GroupStateTimeout.NoTimeout if report_open else GroupStateTimeout.ProcessingTimeTimeout
-    events = []
-    for name, log in logs.items():
-        row = F.sha2(F.to_json(F.struct(*log.columns)), 256)
-        events.append(log.where("userId IS NOT NULL AND ts IS NOT NULL").select(F.lit(name).alias("log"), "userId", milliseconds().alias("ts"), row.alias("row")))
-    distinct = reduce(DataFrame.unionByName, events).dropDuplicates(["log", "row"])
-    return distinct.select("log", "userId", "ts", epoch_day("ts").alias("day")).groupBy("userId", "day").applyInPandasWithState(
+    return distinct_events(logs).groupBy("userId", "day").applyInPandasWithState(
         _follow(quiet_ms, report_open), VERSIONS, "version bigint, visits binary, shown bigint", "append", timer
     )
 
@@ -90,9 +102,7 @@ def start_visits(logs: dict[str, DataFrame], lake: Lake, quiet_ms: int = QUIET_M
 
 def read_visits(spark: SparkSession, lake: Lake, quiet_ms: int = QUIET_MS) -> DataFrame:
     """The visits as last reported, one row each. Those that run past midnight are put together from their days."""
-    versions = spark.read.schema(VERSIONS).parquet(lake.silver("visit_versions"))
-    latest = versions.groupBy("userId", "day").agg(F.max("version").alias("version"))
-    parts = versions.join(latest, ["userId", "day", "version"])
+    parts = latest_versions(spark, lake.silver("visit_versions"), VERSIONS)
     before = Window.partitionBy("userId").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
     begins = F.coalesce(F.col("started_at") - F.max("ended_at").over(before) > quiet_ms, F.lit(True))
     so_far = Window.partitionBy("userId").orderBy("started_at")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
 from eventlake.lake import Lake
+from eventlake.streaming.reconcile import daily_matches, start_matching, unmatched_events
 from eventlake.streaming.visits import COUNTS, QUIET_MS, read_visits, start_visits
 
 EVENT = "userId bigint, ts bigint, sessionId bigint"
@@ -62,3 +64,19 @@ def test_a_live_run_reports_a_visit_after_the_quiet_period(spark, scratch):
         assert [tuple(r) for r in found] == [(7, 1400 * DAY, 1400 * DAY + 2, 1, 1, 1)]
     finally:
         query.stop()
+
+
+def test_partners_that_come_in_different_runs_are_matched(spark, scratch):
+    rng = random.Random(12)
+    event = lambda: (rng.choice([1, 2, None]), rng.choice([None, 1400 * DAY + rng.randrange(0, 30_000, 400)]), rng.randrange(9), rng.choice(["NextSong", "NextSong", "Home"]))
+    logs = {log: [event() for _ in range(90)] for log in ("listen_events", "page_view_events")}
+    lake, schema = Lake(scratch), f"{EVENT}, page string"
+    for parts in ((0, 50, 0, 10), (40, 90, 5, 60), (0, 5, 60, 90)):
+        for i, (log, rows) in enumerate(logs.items()):
+            spark.createDataFrame(rows[parts[2 * i] : parts[2 * i + 1]], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{log}")
+        source = [spark.readStream.schema(schema).parquet(f"{scratch}/in/{log}") for log in logs]
+        start_matching(*source, lake, available_now=True, state_partitions=2).awaitTermination(120)
+    plays, requests = (Counter((u, t // 1000) for u, t, _, page in set(rows) if u and t and (page == "NextSong" or log == "listen_events")) for log, rows in logs.items())
+    assert [tuple(r)[1:] for r in daily_matches(spark, lake).collect()] == [((plays & requests).total(), (plays - requests).total(), (requests - plays).total())]
+    left = {(r["userId"], r["second"]): (r["plays_only"], r["requests_only"]) for r in unmatched_events(spark, lake).collect()}
+    assert left == {k: ((plays - requests)[k], (requests - plays)[k]) for k in (plays - requests) + (requests - plays)}
