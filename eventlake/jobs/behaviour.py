@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.common import new_lake, table_path
-from eventlake.operators import behaviour, cleaning
+from eventlake.operators import active_users, behaviour, cleaning, paths
 from eventlake.plans.compaction import compact_logs
 from eventlake.plans.refresh import write_tables
 from eventlake.schemas import TOPICS
+from eventlake.sources.sinks import overwrite_table
 from eventlake.sources.tables import read_path, read_table
 
 
@@ -54,3 +55,15 @@ def clean_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_bronze_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the four logs anew in few files per event date; report the rows of each date."""
     return compact_logs(_logs(spark, tables_dir), new_lake(spark, "compact_bronze_logs"))
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page paths of any length that at least one session in a hundred has."""
+    return paths.frequent_page_paths(_logs(spark, tables_dir)["page_view_events"])
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each date's users; return the users of the last 7 and 28 days from the summaries."""
+    logs, summaries = _logs(spark, tables_dir), new_lake(spark, "rolling_active_users").gold("daily_user_summaries")
+    overwrite_table(active_users.daily_summaries(logs["auth_events"], logs["listen_events"], logs["page_view_events"]), summaries)
+    return active_users.rolling_active_users(read_path(spark, summaries))

@@ -430,6 +430,20 @@ RECONCILE_PLAY_LOGS = f"""
         sum(greatest(plays - requests, 0))::BIGINT AS plays_only, sum(greatest(requests - plays, 0))::BIGINT AS requests_only
     FROM seconds GROUP BY date"""
 
+FREQUENT_PAGE_PATHS = f"""
+    WITH requests AS (
+        SELECT userId, sessionId, page, row_number() OVER same AS at_request, lag(page) OVER same AS before
+        FROM (SELECT DISTINCT * FROM page_view_events)
+        WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND ts IS NOT NULL AND page IS NOT NULL
+        WINDOW same AS (PARTITION BY userId, sessionId ORDER BY {_MS}, itemInSession NULLS FIRST, page)
+    ), sessions AS (
+        SELECT userId, sessionId, list(page ORDER BY at_request) AS pages
+        FROM requests WHERE before IS DISTINCT FROM page GROUP BY userId, sessionId
+    ), starts AS (SELECT *, unnest(range(1, len(pages))) AS begins FROM sessions),
+    parts AS (SELECT userId, sessionId, pages, begins, unnest(range(begins + 1, len(pages) + 1)) AS ends FROM starts)
+    SELECT pages[begins:ends] AS path, count(DISTINCT (userId, sessionId)) AS sessions FROM parts
+    GROUP BY path HAVING sessions * 100 >= (SELECT count(*) FROM sessions)"""
+
 EXPECTED_SQL = {
     "daily_user_listen_counts": DAILY_USER_LISTEN_COUNTS,
     "weekday_mean_listening_time": WEEKDAY_MEAN_LISTENING_TIME,
@@ -483,6 +497,7 @@ EXPECTED_SQL = {
     "serve_gold_marts": GOLD_REFRESH,
     "stream_visits": STREAM_VISITS,
     "reconcile_play_logs": RECONCILE_PLAY_LOGS,
+    "frequent_page_paths": FREQUENT_PAGE_PATHS,
     "related_songs": RELATED_SONGS,
     "recommended_songs": RECOMMENDED_SONGS,
     "plays_with_level": PLAYS_WITH_LEVEL,
