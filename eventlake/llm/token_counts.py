@@ -16,6 +16,7 @@ import functools
 import json
 import unicodedata
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventlake.llm.encoding import byte_letters, text_groups
 
-#: Entries that one Python worker remembers, of words and of token pairs; beyond, it starts afresh.
+#: Entries that one Python worker remembers, of words and of their pieces; beyond, it forgets the older half.
 KNOWN = 400_000
+#: Prefixes encoded in one go.
+PREFIXES = 256
+#: White space beyond ASCII.
+SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Pieces that fall apart without their last letter.
+CONTRACTIONS = ("'re", "'ve", "'ll")
+
+
+def recent(memory: dict) -> dict:
+    """The memory, or its later half if it is full."""
+    return memory if len(memory) <= KNOWN else dict(islice(memory.items(), len(memory) // 2, None))
 
 
 class PrefixCounter:
@@ -47,8 +59,15 @@ class PrefixCounter:
         self.vocabulary = model["vocab"]
         self.longest = max(map(len, self.vocabulary))
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.letters = dict(enumerate(byte_letters()))
+        # What each token is merged from, and when.
+        self.made = {a + b: (i, a, b) for (a, b), i in self.ranks.items()}
+        self.whole: dict[str, bool] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
+        self.spaces = regex.compile(f"([{SPACES}]+)")
+        # Between a letter or digit and a symbol that doesn't combine with it, a text can be cut without changing its tokens.
+        # But the lower case of this capital ends with a mark, which joins symbols.
+        self.cuts = regex.compile(r"(?<=[\p{L}\p{N}])(?<!İ)(?=[^\s\p{L}\p{N}\p{M}])")
+        self.letters = dict(enumerate(byte_letters()))
         self.by_piece: dict[str, list[int]] = {}
         # Of the latest piece's prefixes: the last token within the word, and the counts if the word goes on or ends.
         self.symbols, self.last, self.inner, self.ended = "", [""], [0], [0]
@@ -65,12 +84,33 @@ class PrefixCounter:
 
     def _fits(self, before: str, token: str) -> bool:
         """Whether ``token`` stays itself after the token ``before`` (or at the start of a word)."""
-        known = self.fitting.get((before, token))
-        if known is None:
-            last = [*token[: -len(self.end) - 1], token[-len(self.end) - 1 :]] if token.endswith(self.end) else list(token)
-            known = self.fitting[before, token] = self._merged([*before, *last]) == ([before, token] if before else [token])
+        whole = self.whole.get(token)
+        if whole is None:
+            symbols = [*token[: -len(self.end) - 1], token[-len(self.end) - 1 :]] if token.endswith(self.end) else list(token)
+            whole = self.whole[token] = self._merged(symbols) == [token]
+        if not whole or not before:
+            return whole
+        if (known := self.fitting.get((before, token))) is None:
+            known = self.fitting[before, token] = self._stay_apart(before, token)
         return known
 
+    def _stay_apart(self, before: str, token: str) -> bool:
+        """Whether no merge across the border of two tokens would have come before one within them.
+
+        Their merges are undone from the last on; what then meets at the border must not merge earlier than that.
+        """
+        ranks, made, limit = self.ranks, self.made, 1 << 30
+        while True:
+            if ranks.get((before, token), limit) < limit:
+                return False
+            left, right = made.get(before), made.get(token)
+            if left and (not right or left[0] > right[0]):
+                limit, before = left[0], left[2]
+            elif right:  # of equal merges the one further left comes first
+                limit, token = right[0] + 1, right[1]
+            else:
+                return True
+
     def _piece(self, piece: str) -> list[int]:
         """Tokens of each character prefix of one word, each prefix being a word of its own."""
         if (known := self.by_piece.get(piece)) is not None:
@@ -106,31 +146,52 @@ class PrefixCounter:
         return counts
 
     def changes(self, word: str) -> bytes:
-        """For each character of a word without white space, by how much it changes the count, as signed bytes."""
-        lowered = word.lower()
-        if "'" in word or "<|" in word or len(lowered) != len(word) or not word.isprintable() or not (word.isascii() or self._plain(word)):
-            # A further character can change how these are split, so each prefix is encoded.
-            prefixes = [word[:i] for i in range(1, len(word) + 1)]
-            counts = [len(e.ids) for e in self.tokenizer.encode_batch_fast(prefixes, add_special_tokens=False)]
+        """For each character of a word without ASCII white space, by how much it changes the count, as signed bytes."""
+        if word.isascii() and word.isalpha():
+            counts = self._piece(word.lower())
         else:
-            counts, before = [], 0
-            for piece in self.pieces.findall(lowered):
-                counts += [before + n for n in self._piece(piece)]
-                before = counts[-1]
+            counts = []
+            for i, part in enumerate(self.spaces.split(word)):
+                before = counts[-1] if counts else 0
+                counts += [before] * len(part) if i % 2 else [before + n for n in self._unspaced(part)]
         return array("b", map(int.__sub__, counts, [0, *counts])).tobytes()
 
+    def _unspaced(self, word: str) -> list[int]:
+        """Tokens of each character prefix of a word without any white space."""
+        lowered = word.lower()
+        counts, before = [], 0
+        if "<|" in word or len(lowered) != len(word) or not word.isprintable() or not (word.isascii() or self._plain(word)):
+            # A further character can change how these are split, so each prefix is encoded, as far back as that reaches.
+            for part in [word] if "<|" in word else self.cuts.split(word):
+                counts += [before + n for n in self._encoded(part)]
+                before = counts[-1] if counts else 0
+            return counts
+        for piece in self.pieces.findall(lowered):
+            counts += [before + n for n in (self._encoded(piece) if piece in CONTRACTIONS else self._piece(piece))]
+            before = counts[-1]
+        return counts
+
+    def _encoded(self, text: str) -> list[int]:
+        """Tokens of each character prefix, from the library."""
+        counts: list[int] = []
+        for start in range(0, len(text), PREFIXES):
+            prefixes = [text[: i + 1] for i in range(start, min(start + PREFIXES, len(text)))]
+            counts += [len(e.ids) for e in self.tokenizer.encode_batch_fast(prefixes, add_special_tokens=False)]
+        return counts
+
     def _plain(self, word: str) -> bool:
         return "Σ" not in word and unicodedata.is_normalized("NFC", word) and not any(unicodedata.combining(c) for c in word)
 
     def count(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The changes that all characters of the texts bring, one after the other, and the characters per text."""
-        words = pc.ascii_split_whitespace(texts).values.dictionary_encode()
+        # Texts in lower case and with marks apart from the letter before have fewer distinct words, and the same tokens.
+        lowered = pc.ascii_lower(texts)
+        plain = texts if pc.any(pc.match_substring(lowered, "<|")).as_py() else lowered
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([a-zß-öø-ÿ])([.,])", r"\1 \2")).values.dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        for memory in (self.by_word, self.by_piece, self.fitting):
-            if len(memory) > KNOWN:
-                memory.clear()
+        self.by_word, self.by_piece, self.fitting = recent(self.by_word), recent(self.by_piece), recent(self.fitting)
         # In order, words with a common beginning follow each other.
-        for word in sorted((w for w in distinct if w not in self.by_word), key=str.lower):
+        for word in sorted(w for w in distinct if w not in self.by_word):
             self.by_word[word] = self.changes(word) if word else b""
         changes = pa.array([self.by_word[w] for w in distinct], pa.binary()).take(words.indices)
         data = np.frombuffer(changes.buffers()[2] or b"", np.int8)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -57,3 +60,17 @@ def test_every_prefix_has_its_exact_count(docs, ids):
         assert (r["n_tokens"], r["n_bytes"]) == (len(ids[r["doc_id"]]), len(text.encode()))
         for end in range(0, min(len(text), 60) + 1):
             assert token_counts.tokens_at(r["prefix_changes"], end) == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
+
+
+def test_prefixes_of_texts_without_spaces_are_counted_in_linear_time():
+    tokenizer, counter = Tokenizer.from_file(tokenizer_path()), token_counts.PrefixCounter(tokenizer_path())
+    rng = random.Random(15)
+    # Made-up strings of what splits, joins or changes length when tokenized.
+    parts = [*"aabeeinthsrvlmd'<|>.,!?09éÉİΣß日本の。\u3000\xa0\u0301", "<|endoftext|>", "'re", "'LL", "ing", "か\u3099"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(1500)]
+    japanese = "".join(rng.choices("日本語の文章かなカナ漢字", k=50_000))
+    texts.append(f"{japanese}'s\u3000{japanese}")
+    changes, sizes = counter.count(pa.array(texts))
+    for text, own in zip(texts, np.split(changes, np.cumsum(sizes)[:-1]), strict=True):
+        ends = range(1, len(text) + 1) if len(text) < 200 else (1, 40_000, 50_001, 50_002, 50_003, len(text))
+        assert [int(own[:e].sum(dtype=np.int64)) for e in ends] == [len(tokenizer.encode(text[:e], add_special_tokens=False).ids) for e in ends]
