@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from eventlake.llm.encoding import text_groups
+from eventlake.llm.storage import ROW, with_row_keys
 
 SHINGLE = 5
 RADIUS = 3
@@ -194,5 +195,7 @@ def _search(shared, least: float, batches):
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item. Rows with a null id stay."""
-    return docs.join(contaminated(docs, benchmark, least=least).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, told apart by a key of their own, whatever their ids."""
+    rows = with_row_keys(docs, "documents")
+    found = contaminated(rows, benchmark, least=least, id_column=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(found, ROW, "left_anti").select(*docs.columns)

@@ -73,8 +73,9 @@ class Encoder:
         lowered = pc.ascii_lower(texts)
         if not any(pc.any(pc.match_substring(lowered, x)).as_py() for x in self.special):
             texts = lowered
-        # A letter and the mark after it are separate words, so fewer distinct words are left.
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\p{L})([.,])", r"\1 \2"))
+        # A letter and the mark after it are separate words, so fewer distinct words are left. But the lower case of
+        # this capital ends with a combining dot, which joins the mark.
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([^\P{L}İ])([.,])", r"\1 \2"))
         words = split.values.dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventlake.llm.components import components
 from eventlake.llm.encoding import text_groups
-from eventlake.llm.storage import stored
+from eventlake.llm.storage import ROW, stored, with_row_keys
 
 HALF = (1 << 31) - 1
 #: Fingerprints at one anchor that one task compares; a fuller anchor is dealt out in pairs of parts.
@@ -165,9 +165,10 @@ def as_digits(fingerprint: str):
 
 
 def one_of_each(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their component: the one with the smallest id.
+    """One row of ``docs`` for each component, its first.
 
-    Of rows that share that id, all stay. Rows with a null id stay.
+    Rows are told apart by a key of their own, so null and shared ids change nothing.
     """
-    gone = near_duplicates(docs.select("doc_id", "text"), shingle_words=shingle_words, max_bits=max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    rows = with_row_keys(docs, "documents")
+    gone = near_duplicates(rows, shingle_words=shingle_words, max_bits=max_bits, id_column=ROW).where("doc_id != component_id")
+    return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from eventlake.lake import shared_folder
 
@@ -25,3 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+#: A key of each row's own; document ids can be missing or shared.
+ROW = "__row"
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the column ROW, stored so that a row keeps its key however often it is read."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)

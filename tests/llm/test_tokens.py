@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from eventlake.llm import packing, token_counts, token_files
+from eventlake.llm import encoding, packing, token_counts, token_files
 from eventlake.llm.encoding import tokenizer_path
 
 TEXTS = [None, "", " \n\t", "A", "It's Größe, naïve! 42 <|x|> #tags...", "日本語 and русский", "many different words " * 900, "A"]
@@ -74,3 +75,25 @@ def test_prefixes_of_texts_without_spaces_are_counted_in_linear_time():
     for text, own in zip(texts, np.split(changes, np.cumsum(sizes)[:-1]), strict=True):
         ends = range(1, len(text) + 1) if len(text) < 200 else (1, 40_000, 50_001, 50_002, 50_003, len(text))
         assert [int(own[:e].sum(dtype=np.int64)) for e in ends] == [len(tokenizer.encode(text[:e], add_special_tokens=False).ids) for e in ends]
+
+
+def test_ids_equal_those_of_whole_texts(docs, ids):
+    tokenizer, own = Tokenizer.from_file(tokenizer_path()), encoding.encoder(tokenizer_path())
+    rng = random.Random(16)
+    # Made-up strings of what splits, joins or changes length when tokenized.
+    parts = [*"abcETİIß.,.,!' 09\n\u0301\u0307", "CUMHURİYETİ.", "<|endoftext|>", "<|ENDOFTEXT|>", "'s"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(4000)]
+    found, counts = own.encode(pa.array(texts))
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(found, np.cumsum(counts)[:-1])] == want
+
+
+def test_packed_pieces_have_their_checksums_and_places(docs, ids):
+    places: dict[int, list[tuple[int, int]]] = {}
+    for r in packing.packed_documents(docs, tokenizer_path()).collect():
+        own = np.array([*ids[r["doc_id"]], 2], "<u4")
+        assert (r["ids_crc32"], r["doc_tokens"]) == (zlib.crc32(own[r["start"] : r["start"] + r["length"]].tobytes()), len(own))
+        places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for pieces in places.values():
+        ends = np.cumsum([0] + [length for _, length in sorted(pieces)])
+        assert [at for at, _ in sorted(pieces)] == ends[:-1].tolist() and ends[-1] <= 4096
