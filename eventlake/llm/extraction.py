@@ -3,11 +3,13 @@
 A page is a row of text blocks. Each is joined to the two terminals by what a linear
 classifier of its tags, names, links and length says, and to its neighbours in page order and
 in the same element by edges that cost more the closer the blocks are. The minimum cut is the
-labelling with the least total cost, so a short paragraph follows the text around it.
+labelling with the least total cost, so a short paragraph follows the text around it, and one
+in an element with a doubtful name stays if the text beside it does.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import deque
@@ -38,48 +40,80 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice popup promo related search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: The classifier's weights: the nearest telling element, all text being links, 20 words or more, a sentence's end, and a start.
-ELEMENT, LINKS, LENGTH, SENTENCE, BIAS = 4.0, -2.0, 1.5, 0.5, -0.75
+#: Words that say where or what kind of thing an element is, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons column container div footer group header inner item items left level link links list main message outer page panel posts primary region right row secondary section signup site slot text thread top unit wrap wrapper".split()
+)
+#: First words of names for what a layout has beside the element, such as with-sidebar.
+BESIDE = frozenset("has no with without".split())
+#: What an element says about its text: that it is content, that it is boilerplate, or a name that may be its subject.
+CONTENT, BOILERPLATE, SUBJECT = 3.0, -5.0, -1.5
+#: How much an element still says inside another one that says something itself.
+FURTHER = 0.25
+#: The classifier's weights for the text: all of it being links, its length up to 20 words, a sentence's end, and a start.
+LINKS, LENGTH, SENTENCE, BIAS = -2.0, 1.5, 0.5, -0.75
 #: The cost of parting neighbours in page order, and neighbours in the same element.
-ADJACENT, SIBLING = 0.3, 0.6
+ADJACENT, SIBLING = 0.4, 0.8
 
 
 @dataclass
 class Block:
     text: str
+    element: int
     parent: int
     depth: int
-    hint: int
     linked: float
+    hint: float = 0.0
 
     def score(self) -> float:
         """Above zero for content."""
-        words = self.text.count(" ") + 1
-        return ELEMENT * self.hint + LINKS * self.linked + LENGTH * min(1.0, words / 20) + SENTENCE * (self.text[-1] in ".!?…。") + BIAS
+        length = max((self.text.count(" ") + 1) / 20, len(self.text) / 200)
+        return self.hint + LINKS * self.linked + LENGTH * min(1.0, length) + SENTENCE * (self.text[-1] in ".!?…。！？") + BIAS
 
 
-def _hint(tag: str, names: str) -> int:
-    if tag in BOILERPLATE_TAGS:
-        return -1
-    found = {w for value in NAMES.findall(names) for w in re.split(r"[^a-z]+", value.lower())} if names else ()
-    if not BOILERPLATE_NAMES.isdisjoint(found):
-        return -1
-    return int(tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(found))
+@functools.lru_cache(4096)
+def _named(names: str) -> float:
+    """What an element's class, id and role say; a name for content beside one for boilerplate says nothing."""
+    found = set()
+    for value in NAMES.findall(names):
+        for name in value.strip("\"'").split():
+            words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w]
+            if not words or words[0] in BESIDE:
+                continue
+            if not BOILERPLATE_NAMES.isdisjoint(words):
+                found.add(BOILERPLATE if all(w in BOILERPLATE_NAMES or w in CONTENT_NAMES or w in LAYOUT_WORDS for w in words) else SUBJECT)
+            elif not CONTENT_NAMES.isdisjoint(words):
+                found.add(CONTENT)
+    return min(found) if found and len({x > 0 for x in found}) == 1 else 0.0
+
+
+@dataclass
+class _Element:
+    parent: int
+    says: float
+    form: bool = False
+    #: Boilerplate by its names alone.
+    named: bool = False
+    #: Holds the page's title or its main element.
+    holds_main: bool = False
+    chars: int = 0
 
 
 @dataclass
 class _Page:
     blocks: list[Block] = field(default_factory=list)
-    stack: list[tuple[str, int, int]] = field(default_factory=lambda: [("", 0, 0)])  # tag, number, hint
+    elements: list[_Element] = field(default_factory=lambda: [_Element(0, 0.0)])
+    stack: list[tuple[str, int]] = field(default_factory=lambda: [("", 0)])  # tag, element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    elements: int = 0
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             at = next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] not in INLINE)
-            self.blocks.append(Block(text, self.stack[max(0, at - 1)][1], at, self.stack[at][2], min(1.0, self.linked / len(text))))
+            element = self.stack[at][1]
+            self.elements[element].chars += len(text)
+            self.blocks.append(Block(text, element, self.stack[max(0, at - 1)][1], at, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
     def close(self, tag: str) -> None:
@@ -98,8 +132,34 @@ class _Page:
                     break
                 if self.stack[i][0] not in INLINE:
                     break
-        self.elements += 1
-        self.stack.append((tag, self.elements, _hint(tag, names) or self.stack[-1][2]))
+        named = _named(names) if names and tag not in ("html", "body") else 0.0
+        if tag in BOILERPLATE_TAGS:
+            says = BOILERPLATE
+            if tag == "header" and any(t in CONTENT_TAGS for t, _ in self.stack):  # an article's own title
+                says = 0.0
+        else:
+            says = named or CONTENT * (tag in CONTENT_TAGS)
+        self.elements.append(_Element(self.stack[-1][1], says, tag == "form", tag not in BOILERPLATE_TAGS and says < 0, tag in ("h1", "main")))
+        self.stack.append((tag, len(self.elements) - 1))
+
+    def judge(self) -> None:
+        """Give each block what the elements around it say, the nearest one most.
+
+        A form or an element named like boilerplate says nothing if it wraps the page: if
+        it has half of the page's text, and is a form or has the page's title in it.
+        """
+        for element in reversed(self.elements[1:]):
+            around = self.elements[element.parent]
+            around.chars += element.chars
+            around.holds_main |= element.holds_main
+        half = self.elements[0].chars / 2
+        hints = [0.0]
+        for i, element in enumerate(self.elements[1:], 1):
+            wraps = element.chars >= half and (element.form or element.named and element.holds_main)
+            around = hints[element.parent]
+            hints.append(element.says + FURTHER * around if element.says and not wraps else around)
+        for block in self.blocks:
+            block.hint = hints[block.element]
 
 
 def blocks_of(source: str) -> list[Block]:
@@ -108,7 +168,7 @@ def blocks_of(source: str) -> list[Block]:
     for found in TOKENS.finditer(source):
         if (text := found["text"]) is not None:
             page.parts.append(text)
-            if any(tag == "a" for tag, _, _ in page.stack[-3:]):
+            if any(tag == "a" for tag, _ in page.stack[-3:]):
                 page.linked += len(text)
         elif tag := (found["tag"] or "").lower():
             if tag not in INLINE:
@@ -121,6 +181,7 @@ def blocks_of(source: str) -> list[Block]:
             elif tag not in VOID:
                 page.open(tag, found["names"])
     page.end_block()
+    page.judge()
     return page.blocks
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -78,6 +79,45 @@ def test_page_text():
     assert extraction.main_text("") == extraction.main_text("<nav>Home</nav>") == ""
 
 
+FIRST = "The river rose for three days before anybody in the lower town thought of moving the boats."
+SECOND = "By the end of the week the water had reached the old market, and the shops stayed closed."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='content with-sidebar'>{}</div></body>",
+        "<body class='post sidebar-right'><div>{}</div></body>",
+        "<body><form action='/'><nav><a href='/'>Home</a></nav><div>{}</div><input></form></body>",
+        "<body><article><section id='social-policy'>{}</section></article></body>",
+        "<body><div class='layout-sidebar-right'><main>{}</main><div class='sidebar'><p>Read this too.</p></div></div></body>",
+        "<body><article>{}<div class='ad-slot'>" + FIRST + "</div></article><div id='comment-list'><p>" + FIRST + "</p><form>Reply</form></div></body>",
+    ],
+)
+def test_layout_names_do_not_hide_the_article(page):
+    assert extraction.main_text(page.format(f"<p>{FIRST}</p><p>{SECOND}</p>")) == f"{FIRST} {SECOND}"
+
+
+def test_the_cut_overrules_single_blocks():
+    source = f"<nav>Home</nav><div><p>{FIRST}</p><p>But why</p><p>{SECOND}</p></div><div><p>Terms</p><p>Contact</p></div>"
+    blocks = extraction.blocks_of(source)
+    assert [b.text for b in blocks if b.score() > 0] == [FIRST, SECOND]
+    assert extraction.main_text(source) == f"{FIRST} But why {SECOND}"
+
+
+def test_content_side_is_the_cheapest_labelling():
+    rng = random.Random(15)
+    for _ in range(150):
+        scores = [rng.choice([-2.5, -1.0, -0.4, 0.3, 1.1, 2.2]) + rng.random() / 100 for _ in range(7)]
+        edges = [(a, b, rng.random()) for a in range(7) for b in range(a) if rng.random() < 0.4]
+
+        def cost(kept):
+            return sum(abs(s) for s, k in zip(scores, kept) if (s > 0) != k) + sum(c for a, b, c in edges if kept[a] != kept[b])
+
+        least = min(cost(kept) for kept in itertools.product([False, True], repeat=7))
+        assert abs(cost(extraction.content_side(scores, edges)) - least) < 1e-6
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_rows_keep_their_number(spark, empty):
     rows = [(None, None), (None, "text"), (1, None), (2, ""), (3, "same row"), (3, "same row"), (3, "other text"), (4, "long " * 50_000)]
