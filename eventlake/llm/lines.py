@@ -10,7 +10,7 @@ word, so a run of ``min_words`` lines always qualifies, and such runs cover ever
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlake.llm.storage import stored
 
@@ -71,6 +71,22 @@ def later_copies(windows: DataFrame) -> DataFrame:
     return windows.join(repeated, ["name", "size"]).where(~place.eqNullSafe(F.col("kept")))
 
 
+def removed_lines(copies: DataFrame) -> DataFrame:
+    """For each document with ``copies``: ``removed``, a flag for each line up to the last one that goes, and ``lines_removed``.
+
+    Overlapping and touching runs are merged in one sweep over the document's runs.
+    """
+    sweep = Window.partitionBy(*KEY).orderBy("first", "last")
+    before = F.coalesce(F.max("last").over(sweep.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    runs = copies.select(*KEY, "first", "last", before.alias("before"))
+    runs = runs.withColumn("run", F.sum((F.col("first") > F.col("before") + 1).cast("int")).over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy(*KEY, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("before").alias("before"))
+    size = F.col("last") - F.col("first") + 1
+    flags = F.concat(F.array_repeat(F.lit(False), F.greatest(F.col("first") - F.col("before") - 1, F.lit(0))), F.array_repeat(F.lit(True), size))
+    parts = F.sort_array(F.collect_list(F.struct("first", flags.alias("flags"))))
+    return merged.groupBy(*KEY).agg(F.flatten(F.transform(parts, lambda x: x["flags"])).alias("removed"), F.sum(size).alias("lines_removed"))
+
+
 def without_repeated_lines(docs: DataFrame, *, min_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text, and ``lines_removed``.
 
@@ -81,11 +97,11 @@ def without_repeated_lines(docs: DataFrame, *, min_words: int = 5, id_column: st
     Other columns are kept unchanged; ``lines_removed`` replaces a column of that name.
     """
     keyed = _keyed(docs, id_column, text_column)
-    copies = later_copies(line_windows(keyed, min_words))
-    removed = copies.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
+    removed = removed_lines(later_copies(line_windows(keyed, min_words)))
     same = [keyed["text_hash"] == removed["text_hash"], keyed["doc_id"].eqNullSafe(removed["doc_id"])]
-    joined = keyed.join(removed.hint("shuffle_hash"), same, "left").select("doc", "text", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
-    text = F.when(F.size("removed") == 0, F.col(f"doc.{text_column}")).otherwise(kept)
+    joined = keyed.drop("text").join(removed, same, "left").select("doc", "removed", "lines_removed")
+    whole = F.col("doc")[text_column]
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda x, i: ~F.coalesce(F.get("removed", i), F.lit(False))), "\n")
+    text = F.when(F.col("removed").isNull(), whole).otherwise(kept)
     columns = [text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.size("removed").cast("bigint").alias("lines_removed"))
+    return joined.select(*columns, F.coalesce("lines_removed", F.lit(0)).cast("bigint").alias("lines_removed"))

@@ -21,7 +21,7 @@ from eventlake.llm.encoding import text_groups
 from eventlake.llm.storage import ROW, stored, with_row_keys
 
 HALF = (1 << 31) - 1
-#: Fingerprints at one anchor that one task compares; a fuller anchor is dealt out in pairs of parts.
+#: Fingerprints at one anchor that are compared as one group; a fuller anchor is divided by the bits outside its half.
 ANCHOR_ROWS = 2048
 #: Shingles whose bits are counted in one go.
 BLOCK = 100_000
@@ -116,6 +116,25 @@ def _links_per_anchor(batches, max_bits: int):
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _crowded(groups: DataFrame, name: str) -> DataFrame:
+    """(anchor, parts) of the groups that are too large, with the parts to cut them into."""
+    parts = F.ceil(2 * F.col("count") / ANCHOR_ROWS).cast("int")
+    return stored(groups.groupBy("anchor").count().where(F.col("count") > ANCHOR_ROWS).select("anchor", parts.alias("parts")), name)
+
+
+def _divided(at_anchors: DataFrame, crowded: DataFrame, max_bits: int) -> DataFrame:
+    """The members of crowded anchors in groups that agree in a block of the 33 bits outside the anchor's half.
+
+    With one block more than bits may differ, any two members to be linked agree in one of them.
+    """
+    low = F.col("anchor").bitwiseAND(1) == 0
+    others = F.when(low, F.shiftrightunsigned("fingerprint", 31)).otherwise(F.col("fingerprint").bitwiseAND(HALF).bitwiseOR(F.shiftleft(F.shiftrightunsigned("fingerprint", 62), 31)))
+    edges = [33 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    blocks = [F.xxhash64("anchor", F.lit(i), F.shiftright(others, a).bitwiseAND((1 << (b - a)) - 1)) for i, (a, b) in enumerate(itertools.pairwise(edges))]
+    rows = at_anchors.join(crowded, "anchor", "left")
+    return rows.select(F.explode(F.when(F.col("parts").isNull(), F.array("anchor")).otherwise(F.array(*blocks))).alias("anchor"), "fingerprint")
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) among distinct fingerprints, enough to connect all that lie ``max_bits`` apart."""
     radius = 1 + max_bits // 2
@@ -130,11 +149,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(anchor * 2 + half), pa.array(some[row])], names=["anchor", "fingerprint"])
 
     at_anchors = distinct.select("fingerprint").mapInArrow(spread, "anchor bigint, fingerprint bigint")
-    full = stored(at_anchors.groupBy("anchor").count().where(F.col("count") > ANCHOR_ROWS).select("anchor", F.ceil(2 * F.col("count") / ANCHOR_ROWS).cast("int").alias("parts")), "full-anchors")
+    full = _crowded(at_anchors, "full-anchors")
+    if not full.isEmpty():
+        at_anchors = _divided(at_anchors, full, max_bits)
+        full = _crowded(at_anchors, "full-blocks")
     if full.isEmpty():
         dealt = at_anchors.select("anchor", F.lit(0).alias("part"), "fingerprint")
     else:
-        # Every pair of a full anchor's parts is one group, so each member goes to as many groups as there are parts.
+        # Many fingerprints of one large group of near copies. Every pair of its parts is compared, so each member goes to as many tasks as there are parts.
         own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
         other = F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
         rows = at_anchors.join(full, "anchor", "left").select("anchor", "fingerprint", "parts", F.coalesce(own, F.lit(0)).alias("own"), other.alias("other"))

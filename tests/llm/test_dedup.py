@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 import xxhash
 
 from eventlake.llm import decontamination, lines, simhash, spans
@@ -38,6 +39,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert [r["text"] for r in sorted(found)] == without_copies(texts, 5)
 
 
+def test_a_long_text_of_repeated_lines_keeps_its_first_copy(spark):
+    block = [f"line {i} of the long report" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, "\n".join(block)), (2, "\n".join(["a new start here"] + block + ["", "the end"]))], SCHEMA)
+    found = sorted(lines.without_repeated_lines(docs).collect())
+    assert [r["text"] for r in found] == ["\n".join(block), "a new start here\n\nthe end"]
+    assert [r["lines_removed"] for r in found] == [0, 40_000]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -45,7 +54,9 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("anchor_rows", [2048, 8, 2])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, anchor_rows):
+    monkeypatch.setattr(simhash, "ANCHOR_ROWS", anchor_rows)
     rng = random.Random(6)
     base = [[f"w{rng.randrange(900)}" for _ in range(150)] for _ in range(8)]
     texts = [None, "", " \n", "Two words", "two WORDS"]
