@@ -59,8 +59,22 @@ def pack(
     return rows.select("*", F.col("length").alias("bucket"), F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each piece's place and a checksum of its ids, without the ids."""
-    return pack(docs, tokenizer).select(
+def write_buckets(packed: DataFrame, folder: str, *, sequence_tokens: int = 4096) -> DataFrame:
+    """Gather sequences of equal length in a Parquet folder of their own under ``folder``, and read them back.
+
+    A reader that asks for one ``bucket`` opens its files only. Each length is dealt to as many
+    tasks as its share of the longest length, as a document has at most one piece of each
+    shorter length; so short sequences make few files and long ones no large task.
+    """
+    spark = packed.sparkSession
+    tasks = F.ceil(F.col("length") * int(spark.conf.get("spark.sql.shuffle.partitions")) / sequence_tokens)
+    dealt = packed.repartition("bucket", F.pmod(F.xxhash64("ids", "doc_id", "start"), tasks))
+    dealt.write.partitionBy("bucket").parquet(folder)
+    return spark.read.schema(packed.schema).parquet(folder).select(*packed.columns)
+
+
+def packed_documents(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
+    """Each piece's place and a checksum of its ids, read back from the buckets written to ``folder``."""
+    return write_buckets(pack(docs, tokenizer), folder).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket"
     )

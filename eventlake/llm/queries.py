@@ -18,7 +18,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies among the packed sequences."""
-    return packing.packed_documents(_table(spark, tables_dir, "documents"), tokenizer_path())
+    return packing.packed_documents(_table(spark, tables_dir, "documents"), tokenizer_path(), new_folder(spark, "packed"))
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

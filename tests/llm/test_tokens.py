@@ -36,6 +36,15 @@ def test_pieces_join_to_the_documents(docs, ids):
     assert back == {i: [*x, 2] for i, x in enumerate(ids)}
 
 
+def test_each_length_has_files_of_its_own(docs, ids, scratch):
+    packed = packing.write_buckets(packing.pack(docs, tokenizer_path()), f"{scratch}/packed")
+    lengths = [n for x in ids for n in packing.binary_lengths(len(x) + 1, 4096)]
+    assert sorted(r["bucket"] for r in packed.collect()) == sorted(lengths)
+    wanted = packed.where("bucket = 4")
+    assert wanted.count() == lengths.count(4)
+    assert {f.split("/")[-2] for f in wanted.select("_metadata.file_path").distinct().toPandas()["file_path"]} == {"bucket=4"}
+
+
 def test_files_give_back_what_was_written(docs, ids, scratch):
     manifest = token_files.write_token_files(docs, scratch, tokenizer_path(), files=3)
     start = 0
@@ -88,9 +97,9 @@ def test_ids_equal_those_of_whole_texts(docs, ids):
     assert [x.tolist() for x in np.split(found, np.cumsum(counts)[:-1])] == want
 
 
-def test_packed_pieces_have_their_checksums_and_places(docs, ids):
+def test_packed_pieces_have_their_checksums_and_places(docs, ids, scratch):
     places: dict[int, list[tuple[int, int]]] = {}
-    for r in packing.packed_documents(docs, tokenizer_path()).collect():
+    for r in packing.packed_documents(docs, tokenizer_path(), f"{scratch}/packed").collect():
         own = np.array([*ids[r["doc_id"]], 2], "<u4")
         assert (r["ids_crc32"], r["doc_tokens"]) == (zlib.crc32(own[r["start"] : r["start"] + r["length"]].tobytes()), len(own))
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
