@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions.decode import all_fields_null, parse_payload
+from eventlake.functions.digest import row_digest
 from eventlake.functions.time import event_time
 from eventlake.schemas import TOPICS, struct
 
@@ -66,19 +67,23 @@ YEAR_1970_MS = 31536000000
 
 
 def _log_checks(log: DataFrame) -> DataFrame:
-    """One row with the figures of a log, all from one count of its distinct rows."""
+    """One row with the figures of a log, all from one count of its distinct rows.
+
+    Rows are told apart by their digest, with the checks they meet as the bits of a number, so that a task holds a few dozen
+    bytes for each and not the whole row.
+    """
     copies = F.col("__copies")
     checks = {
-        "rows": F.lit(True),
         "no_user": F.col("userId").isNull(),
         "no_session": F.col("sessionId").isNull(),
         "no_time": F.col("ts").isNull(),
         "ts_in_1970": (F.col("ts") >= F.lit(0)) & (F.col("ts") < F.lit(YEAR_1970_MS)),
         "odd_level": ~F.col("level").isin("free", "paid"),
     }
-    sums = {name: F.sum(F.when(check, copies)) for name, check in checks.items()}
+    met = reduce(Column.bitwiseOR, [F.when(check, F.lit(1 << i)).otherwise(F.lit(0)) for i, check in enumerate(checks.values())])
+    distinct = log.select(row_digest(log).alias("__row"), met.alias("__met")).groupBy("__row", "__met").agg(F.count(F.lit(1)).alias("__copies"))
+    sums = {"rows": F.sum(copies)} | {name: F.sum(F.when(F.col("__met").bitwiseAND(F.lit(1 << i)) != 0, copies)) for i, name in enumerate(checks)}
     sums["repeated"] = F.sum(copies - F.lit(1))
-    distinct = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return distinct.agg(*[F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()])
 
 

@@ -6,8 +6,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from eventlake.operators.quality import count_repeats, topic_payload_quality
+from eventlake.operators.quality import count_repeats, log_quality, topic_payload_quality
 from eventlake.schemas import TOPIC_MESSAGE
+from tests.plans import plan_text
 
 # Made-up messages: (topic, partition, offset, key, value, unparsed, no_user).
 MESSAGES = [
@@ -128,3 +129,13 @@ def test_copies_are_counted_before_the_shuffle(spark):
     assert counted.first().repeated == 9_999
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan[plan.rindex("Exchange") :]
+
+
+def test_exact_repeats_are_counted_without_holding_whole_rows(spark):
+    # Made-up rows that only look alike: a separator inside a text, a NULL beside its stand-in, and equal zeros.
+    rows = [("a\0b", "c", 1.0), ("a", "b\0c", 1.0), (None, "\1", 1.0), ("\1", None, 1.0), ("z", "z", 0.0), ("z", "z", -0.0), (None, None, None), (None, None, None)]
+    log = spark.createDataFrame([(1, 1, 1, "free", *row) for row in rows], "userId bigint, sessionId bigint, ts bigint, level string, song string, artist string, duration double")
+    figures = log_quality({"plays": log})
+    assert figures.first()["rows"] == 8 and figures.first()["repeated"] == 2
+    keys = [line for line in plan_text(figures).splitlines() if line.startswith("Keys") and "__row" in line]
+    assert keys and not any("song" in line for line in keys)
