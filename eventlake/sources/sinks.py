@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_KEYS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def append_stream(
@@ -17,6 +18,7 @@ def append_stream(
     name: str | None = None,
     available_now: bool = False,
     state_partitions: int | None = None,
+    count_keys: bool = True,
 ) -> StreamingQuery:
     """Append each micro-batch of a stream to a Parquet folder.
 
@@ -30,6 +32,7 @@ def append_stream(
     alone: the query takes its own copy of the session settings when it starts.
     State is kept in RocksDB on executor disks and not in the JVM heap, because the
     dimensions remember every key; a query restarted from an older checkpoint keeps its store.
+    Without ``count_keys`` its progress doesn't tell how many there are, which saves a lookup for each new one.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -41,18 +44,21 @@ def append_stream(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE, COUNT_KEYS: str(count_keys).lower()}
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     conf = stream.sparkSession.conf
-    previous = {key: conf.get(key) for key in settings}
+    previous = {key: conf.get(key, None) for key in settings}
     for key, value in settings.items():
         conf.set(key, value)
     try:
         return writer.start()
     finally:
         for key, value in previous.items():
-            conf.set(key, value)
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

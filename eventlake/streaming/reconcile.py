@@ -40,7 +40,7 @@ def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     version, matched, known = state.get if state.exists else (0, 0, b"")
     waiting = np.frombuffer(known, np.int64).reshape(-1, 3)
     for batch in batches:
-        waiting, pairs = paired(waiting, batch["ts"].to_numpy(np.int64) // 1000, (batch["log"] == "listen_events").to_numpy(bool))
+        waiting, pairs = paired(waiting, batch["ts"].to_numpy(np.int64) // 1000, (batch["log"] == 0).to_numpy(bool))
         matched += pairs
     state.update((version + 1, matched, waiting.tobytes()))
     # The first row has the pairs, the others the seconds with events that miss their partner.
@@ -52,7 +52,7 @@ def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def start_matching(listen: DataFrame, page_views: DataFrame, lake: Lake, available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Match the streams of plays and of page requests for 'NextSong'; a restart goes on from the checkpoint."""
-    events = distinct_events({"listen_events": listen, "page_view_events": page_views.where("page = 'NextSong'")})
+    events = distinct_events([listen, page_views.where("page = 'NextSong'")])
     versions = events.groupBy("userId", "day").applyInPandasWithState(_match, VERSIONS, "version bigint, matched bigint, waiting binary", "append", GroupStateTimeout.NoTimeout)
     return append_stream(versions, lake.silver("play_matches"), lake.checkpoint("silver", "play_matches"), available_now=available_now, state_partitions=state_partitions)
 

@@ -4,6 +4,9 @@ A stateful stream keeps each user's visits of a day: begin, end and number of ev
 add visits, however late they come. What is known is appended to a table as a new version of that
 user's day; readers take the latest version. A timer reports the newest visit when nothing follows it.
 
+The users are dealt into a fixed number of parts, and a part's day is one state, worked on as one array. So the calls and
+states stay as many as the days have parts, however many users there are.
+
 Repeated rows are dropped first, by a digest of the whole row that is remembered for good, like the keys of the
 streamed dimensions.
 """
@@ -20,55 +23,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventlake.functions.digest import row_digest
 from eventlake.lake import Lake
 from eventlake.operators.behaviour import epoch_day, milliseconds
 from eventlake.sources.sinks import append_stream
 
 QUIET_MS = 1_800_000
+#: Parts that the users are dealt into. State is kept by them, so a checkpoint belongs to one number.
+PARTS = 64
 COUNTS = {"auth_events": "logins", "listen_events": "plays", "page_view_events": "page_views"}
 VISIT = ["started_at", "ended_at", *COUNTS.values()]
 VERSIONS = f"userId bigint, day bigint, version bigint, {', '.join(f'{c} bigint' for c in VISIT)}"
+#: What the state has of a visit: also when its last event came in, and whether it has been reported as it is.
+KNOWN = ["userId", *VISIT, "seen", "shown"]
 
 
 def joined(visits: np.ndarray, quiet_ms: int) -> np.ndarray:
-    """Visits (rows of VISIT) that begin at most ``quiet_ms`` after another's end become one with it."""
-    visits = visits[np.argsort(visits[:, 0], kind="stable")]
-    latest_end = np.maximum.accumulate(visits[:, 1])
-    first = np.flatnonzero(np.concatenate([[True], visits[1:, 0] - latest_end[:-1] > quiet_ms]))
-    return np.column_stack([visits[first, 0], np.maximum.reduceat(visits[:, 1], first), np.add.reduceat(visits[:, 2:], first)])
+    """Visits of a day (rows of KNOWN) that begin at most ``quiet_ms`` after another's end of the same user become one with it.
+
+    The users' days are laid on one line, one after the other and more than ``quiet_ms`` apart. The result has its order.
+    """
+    start = visits[:, 1].min()
+    offset = np.unique(visits[:, 0], return_inverse=True)[1] * (visits[:, 2].max() - start + quiet_ms + 1) - start
+    begin = visits[:, 1] + offset
+    order = np.argsort(begin, kind="stable")
+    visits, begin, latest_end = visits[order], begin[order], np.maximum.accumulate((visits[:, 2] + offset)[order])
+    first = np.flatnonzero(np.concatenate([[True], begin[1:] - latest_end[:-1] > quiet_ms]))
+    most = np.maximum.reduceat(visits, first)
+    sums = np.add.reduceat(visits[:, 3:-2], first)
+    return np.column_stack([visits[first, :2], most[:, 2], sums, most[:, -2], np.minimum.reduceat(visits[:, -1], first)])
 
 
 def _follow(quiet_ms: int, report_open: bool):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, known, shown = state.get if state.exists else (0, b"", 0)
-        visits = np.frombuffer(known, np.int64).reshape(-1, len(VISIT))
-        quiet = state.hasTimedOut
-        before = visits
+        version, known = state.get if state.exists else (0, b"")
+        visits = np.frombuffer(known, np.int64).reshape(-1, len(KNOWN)).copy()
+        now = state.getCurrentProcessingTimeMs()
         for batch in batches:
-            ts = batch["ts"].to_numpy(np.int64)
-            own = np.column_stack([ts, ts, *[(batch["log"] == log).to_numpy(np.int64) for log in COUNTS]])
-            visits = joined(np.concatenate([visits, own]), quiet_ms)
-        # The newest visit can go on until the timer says that nothing followed.
-        closed = len(visits) if quiet or report_open else len(visits) - 1
-        report = visits[:closed]
-        if len(report) and (closed != shown or not np.array_equal(report, before[:shown])):
-            version, shown = version + 1, closed
-            yield pd.DataFrame(report, columns=VISIT).assign(userId=key[0], day=key[1], version=version)[["userId", "day", "version", *VISIT]]
-        state.update((version, visits.tobytes(), shown))
-        if closed < len(visits):
-            state.setTimeoutDuration(quiet_ms)
+            ts, log = batch["ts"].to_numpy(np.int64), batch["log"].to_numpy(np.int64)
+            own = [batch["userId"].to_numpy(np.int64), ts, ts, *[log == i for i in range(len(COUNTS))], np.full(len(ts), now), np.zeros(len(ts))]
+            visits = joined(np.concatenate([visits, np.column_stack([c.astype(np.int64) for c in own])]), quiet_ms)
+        user, seen, shown = visits[:, 0], visits[:, -2], visits[:, -1]
+        # A user's newest visit can go on until nothing has followed for the quiet period.
+        newest = np.append(user[1:] != user[:-1], True)
+        going_on = newest & (shown == 0) & (now - seen < quiet_ms) & (not report_open)
+        changed = np.isin(user, user[~going_on & (shown == 0)])
+        report = visits[changed & ~going_on]
+        visits[~going_on, -1] = 1
+        state.update((version + 1, visits.tobytes()))
+        if going_on.any():
+            state.setTimeoutDuration(max(1, int(seen[going_on].min()) + quiet_ms - now))
+        if len(report):
+            yield pd.DataFrame(report[:, :-2], columns=KNOWN[:-2]).assign(day=key[1], version=version + 1)[["userId", "day", "version", *VISIT]]
 
     return update
 
 
-def distinct_events(logs: dict[str, DataFrame]) -> DataFrame:
-    """(log, userId, day, ts) of the streams' events with a user and a time, repeated rows once."""
+def distinct_events(logs: list[DataFrame]) -> DataFrame:
+    """(log, userId, part, day, ts) of the streams' events with a user and a time, repeated rows once; ``log`` is a position in ``logs``."""
     events = []
-    for name, log in logs.items():
-        row = F.sha2(F.to_json(F.struct(*log.columns)), 256)
-        events.append(log.where("userId IS NOT NULL AND ts IS NOT NULL").select(F.lit(name).alias("log"), "userId", milliseconds().alias("ts"), row.alias("row")))
-    distinct = reduce(DataFrame.unionByName, events).dropDuplicates(["log", "row"])
-    return distinct.select("log", "userId", epoch_day("ts").alias("day"), "ts")
+    for i, log in enumerate(logs):
+        known = log.where("userId IS NOT NULL AND ts IS NOT NULL")
+        events.append(known.select(F.lit(i).alias("log"), "userId", milliseconds().alias("ts"), row_digest(log, F.lit(i)).alias("row")))
+    distinct = reduce(DataFrame.unionByName, events).dropDuplicates(["row"])
+    return distinct.select("log", "userId", F.pmod(F.hash("userId"), F.lit(PARTS)).alias("part"), epoch_day("ts").alias("day"), "ts")
 
 
 def latest_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -85,8 +103,8 @@ def visit_versions(logs: dict[str, DataFrame], quiet_ms: int = QUIET_MS, report_
     the data; a later event then corrects them.
     """
     timer = GroupStateTimeout.NoTimeout if report_open else GroupStateTimeout.ProcessingTimeTimeout
-    return distinct_events(logs).groupBy("userId", "day").applyInPandasWithState(
-        _follow(quiet_ms, report_open), VERSIONS, "version bigint, visits binary, shown bigint", "append", timer
+    return distinct_events([logs[name] for name in COUNTS]).groupBy("part", "day").applyInPandasWithState(
+        _follow(quiet_ms, report_open), VERSIONS, "version bigint, visits binary", "append", timer
     )
 
 
@@ -97,7 +115,7 @@ def start_visits(logs: dict[str, DataFrame], lake: Lake, quiet_ms: int = QUIET_M
     so a lake is either followed continuously or brought up to date by bounded runs.
     """
     versions = visit_versions(logs, quiet_ms, report_open=available_now)
-    return append_stream(versions, lake.silver("visit_versions"), lake.checkpoint("silver", "visit_versions"), available_now=available_now, state_partitions=state_partitions)
+    return append_stream(versions, lake.silver("visit_versions"), lake.checkpoint("silver", "visit_versions"), available_now=available_now, state_partitions=state_partitions, count_keys=False)
 
 
 def read_visits(spark: SparkSession, lake: Lake, quiet_ms: int = QUIET_MS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from eventlake.lake import Lake
 from eventlake.streaming.reconcile import daily_matches, start_matching, unmatched_events
-from eventlake.streaming.visits import COUNTS, QUIET_MS, read_visits, start_visits
+from eventlake.streaming.visits import COUNTS, PARTS, QUIET_MS, distinct_events, read_visits, start_visits
 
 EVENT = "userId bigint, ts bigint, sessionId bigint"
 DAY = 86_400_000
@@ -48,6 +48,18 @@ def test_late_events_and_a_restart_change_nothing(spark, scratch):
     assert sorted(map(tuple, got.collect())) == expected(events, QUIET_MS)
 
 
+def test_many_users_share_a_few_states(spark, scratch):
+    rng = random.Random(13)
+    events = {log: [(rng.randrange(900), 1400 * DAY + rng.randrange(DAY), i) for i in range(1500)] for log in COUNTS}
+    arrive(spark, f"{scratch}/in", events)
+    states = distinct_events([spark.createDataFrame(rows, EVENT) for rows in events.values()]).select("part", "day").distinct()
+    assert states.count() <= PARTS
+    lake = Lake(scratch)
+    start_visits(streams(spark, f"{scratch}/in"), lake, available_now=True, state_partitions=2).awaitTermination(120)
+    got = read_visits(spark, lake).select("userId", "started_at", "ended_at", *COUNTS.values())
+    assert sorted(map(tuple, got.collect())) == expected(events, QUIET_MS)
+
+
 def test_a_live_run_reports_a_visit_after_the_quiet_period(spark, scratch):
     lake, quiet_ms = Lake(scratch), 4000
     arrive(spark, f"{scratch}/in", {log: [(7, 1400 * DAY + i, i)] for i, log in enumerate(COUNTS)})
