@@ -6,10 +6,11 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from eventlake.lake import Lake
-from eventlake.streaming.reconcile import daily_matches, start_matching, unmatched_events
+from eventlake.streaming.reconcile import daily_matches, paired, start_matching, unmatched_events
 from eventlake.streaming.visits import COUNTS, PARTS, QUIET_MS, distinct_events, read_visits, start_visits
 
 EVENT = "userId bigint, ts bigint, sessionId bigint"
@@ -92,3 +93,9 @@ def test_partners_that_come_in_different_runs_are_matched(spark, scratch):
     assert [tuple(r)[1:] for r in daily_matches(spark, lake).collect()] == [((plays & requests).total(), (plays - requests).total(), (requests - plays).total())]
     left = {(r["userId"], r["second"]): (r["plays_only"], r["requests_only"]) for r in unmatched_events(spark, lake).collect()}
     assert left == {k: ((plays - requests)[k], (requests - plays)[k]) for k in (plays - requests) + (requests - plays)}
+
+
+def test_partners_belong_to_one_user():
+    events = np.array([[1, 5, 1, 0], [2, 5, 0, 1], [1, 5, 0, 1], [2, 6, 1, 0]])  # user, second, plays, requests
+    left, pairs = paired(events)
+    assert pairs == 1 and left.tolist() == [[2, 5, 0, 1], [2, 6, 1, 0]]
