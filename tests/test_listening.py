@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators import asof, concurrency, related
+from tests.plans import shuffled_bytes
 
 DAY = 86_400_000
 PLAYS = "userId bigint, sessionId bigint, song string, artist string"
@@ -36,6 +37,48 @@ def test_related_songs_equal_all_pairs(spark, large_session):
     assert sorted(map(tuple, got)) == sorted(closest(rows, 4))
 
 
+def some_plays(seed):
+    rng = random.Random(seed)
+    songs = [(f"s{i % 23}", f"a{i % 2}") for i in range(46)]
+    rows = [(s % 6, s, *rng.choice(songs[: rng.choice([5, 46])])) for s in range(30) for _ in range(rng.randrange(1, 12))]
+    return rows + rows[:20] + [(2, None, "s1", "a1"), (3, None, "unknown", "x"), (None, 3, "s1", "a1"), (1, 3, None, "a1"), (1, 3, "s1", None)]
+
+
+@pytest.mark.parametrize("common_song", [1, 6])
+def test_common_songs_are_divided_without_loss(spark, common_song):
+    rows = some_plays(common_song)
+    got = related.related_songs(spark.createDataFrame(rows, PLAYS), k=4, common_song=common_song).collect()
+    assert sorted(map(tuple, got)) == sorted(closest(rows, 4))
+
+
+@pytest.mark.parametrize("large_session", [5, 1000])
+def test_recommended_songs_equal_all_sums(spark, large_session):
+    rows = some_plays(large_session)
+    heard, partners, want = {}, {}, []
+    for user, _, *song in rows:
+        if None not in (user, *song):
+            heard.setdefault(user, set()).add(tuple(song))
+    for song, artist, _, other, by, _, similarity in closest(rows, 3):
+        partners.setdefault((song, artist), []).append(((other, by), similarity))
+    for user, own in heard.items():
+        scores = {}
+        for other, similarity in (x for song in own for x in partners.get(song, [])):
+            scores[other] = scores.get(other, 0) + similarity
+        best = sorted((-round(score, 9), other) for other, score in scores.items() if other not in own)[:4]
+        want += [(user, i + 1, *other, -score) for i, (score, other) in enumerate(best)]
+    got = related.recommended_songs(spark.createDataFrame(rows, PLAYS), k=4, related=3, large_session=large_session).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_pairs_of_songs_are_not_shuffled_one_by_one(spark):
+    rng = random.Random(5)
+    rows = [(s, s, f"song {i}", "a") for s in range(40) for i in rng.sample(range(1000), 100)]
+    got = related.related_songs(spark.createDataFrame(rows, PLAYS), k=2)
+    assert len(got.collect()) == 2 * len({r[2] for r in rows})
+    # 198,000 pairs, of which nearly all are different, take 48 bytes each.
+    assert shuffled_bytes(got) < 3_000_000
+
+
 def test_a_session_with_very_many_songs_is_not_paired_up(spark):
     bot = spark.range(60_000).select(F.lit(1).cast("bigint").alias("userId"), F.lit(1).cast("bigint").alias("sessionId"), F.format_string("song %06d", "id").alias("song"), F.lit("a").alias("artist"))
     got = related.related_songs(bot, k=3)
